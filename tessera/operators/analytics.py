@@ -106,29 +106,37 @@ def per_capita(curated: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def region_extremes(per_capita_rows: DataFrame) -> DataFrame:
-    """Highest and lowest delay rate and delayed-per-100k; regions without contracts listed apart."""
-    ranked = per_capita_rows.where(F.col("contracts") > 0)
-    with_rate = ranked.where(F.col("ongoing") > 0).withColumn("rate", F.col("delayed") / F.col("ongoing"))
+    """Highest and lowest delay rate and delayed-per-100k; regions without contracts listed apart.
 
-    def extreme(df: DataFrame, value: str, measure: str, highest: bool) -> DataFrame:
-        best = df.agg(
-            (F.max(F.col(value)) if highest else F.min(F.col(value))).alias("value"),
+    Each extreme is a ``min_by`` over ``(value, name)`` (value negated for a maximum), so ties
+    go to the smaller name and each measure set is one aggregate pass.
+    """
+    ranked = per_capita_rows.where(F.col("contracts") > 0)
+    rate = F.col("delayed") / F.col("ongoing")
+    with_rate = ranked.where(F.col("ongoing") > 0).withColumn("rate", rate)
+
+    def extremes(df: DataFrame, value: str, prefix: str) -> DataFrame:
+        v, name = F.col(value), F.col("psgc_name")
+        agg = df.agg(
+            F.min_by(name, F.struct(-v, name)).alias("max_name"), F.max(v).alias("max_value"),
+            F.min_by(name, F.struct(v, name)).alias("min_name"), F.min(v).alias("min_value"),
         )
-        chosen = df.join(best, df[value] == best["value"]).agg(F.min("psgc_name").alias("psgc_name"), F.first("value").alias("value"))
-        return chosen.select(F.lit(measure).alias("measure"), "psgc_name", F.col("value").cast("double"))
-
-    parts = [
-        extreme(with_rate, "rate", "delay_rate_max", True),
-        extreme(with_rate, "rate", "delay_rate_min", False),
-        extreme(ranked, "delayed_per_100k", "delayed_per_100k_max", True),
-        extreme(ranked, "delayed_per_100k", "delayed_per_100k_min", False),
-    ]
-    none = per_capita_rows.where(F.col("contracts") == 0).agg(
-        F.array_join(F.array_sort(F.collect_list("psgc_name")), "|").alias("psgc_name")
-    ).where(F.col("psgc_name") != "").select(F.lit("no_contracts").alias("measure"), "psgc_name", F.lit(None).cast("double").alias("value"))
-    out = parts[0]
-    for p in parts[1:] + [none]:
-        out = out.unionByName(p)
+        return agg.select(
+            F.explode(
+                F.array(
+                    F.struct(F.lit(f"{prefix}_max").alias("measure"), F.col("max_name").alias("psgc_name"), F.col("max_value").cast("double").alias("value")),
+                    F.struct(F.lit(f"{prefix}_min").alias("measure"), F.col("min_name").alias("psgc_name"), F.col("min_value").cast("double").alias("value")),
+                )
+            ).alias("m")
+        ).select("m.*")
+
+    none = (
+        per_capita_rows.where(F.col("contracts") == 0)
+        .agg(F.array_join(F.array_sort(F.collect_list("psgc_name")), "|").alias("psgc_name"))
+        .where(F.col("psgc_name") != "")
+        .select(F.lit("no_contracts").alias("measure"), "psgc_name", F.lit(None).cast("double").alias("value"))
+    )
+    out = extremes(with_rate, "rate", "delay_rate").unionByName(extremes(ranked, "delayed_per_100k", "delayed_per_100k")).unionByName(none)
     return out.where(F.col("psgc_name").isNotNull())
 
 

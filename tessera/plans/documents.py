@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,12 @@ GEO_DIMENSION = "Geolocation"
 
 
 def pxweb_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
-    return shared_plan(spark, tables_dir, "pxweb", lambda: cubes.pxweb_to_rows(read_table(spark, tables_dir, "pxweb_docs")))
+    def build():
+        decoded = cubes.pxweb_to_rows(read_table(spark, tables_dir, "pxweb_docs"))
+        decoded.cells.persist(StorageLevel.MEMORY_AND_DISK)
+        return decoded
+
+    return shared_plan(spark, tables_dir, "pxweb", build)
 
 
 def pxweb_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +48,9 @@ def build_region_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pxweb_population(spark: SparkSession, tables_dir: str) -> pop.PopulationResult:
     def build():
         cells = pxweb_decoded(spark, tables_dir).cells
-        return pop.region_population(cells, regions(spark, tables_dir), REGION_DIMENSION, match_on="code")
+        result = pop.region_population(cells, regions(spark, tables_dir), REGION_DIMENSION, match_on="code")
+        result.population.persist(StorageLevel.MEMORY_AND_DISK)
+        return result
 
     return shared_plan(spark, tables_dir, "pxweb_population", build)
 
@@ -53,7 +61,12 @@ def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jsonstat_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
-    return shared_plan(spark, tables_dir, "jsonstat", lambda: cubes.jsonstat_to_rows(read_table(spark, tables_dir, "jsonstat_docs")))
+    def build():
+        decoded = cubes.jsonstat_to_rows(read_table(spark, tables_dir, "jsonstat_docs"))
+        decoded.cells.persist(StorageLevel.MEMORY_AND_DISK)
+        return decoded
+
+    return shared_plan(spark, tables_dir, "jsonstat", build)
 
 
 def jsonstat_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +101,8 @@ def per_capita(spark: SparkSession, tables_dir: str, doc_id: int | None = None)
 
 def region_extremes(spark: SparkSession, tables_dir: str, doc_id: int | None = None) -> DataFrame:
     """Highest and lowest delay rate and delayed-per-100k, regions without contracts apart."""
-    return an.region_extremes(per_capita(spark, tables_dir, doc_id))
+    # One row per region with population: bounded by the gazetteer, persisted for the three passes.
+    return an.region_extremes(per_capita(spark, tables_dir, doc_id).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def analyze_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
