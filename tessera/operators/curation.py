@@ -203,11 +203,22 @@ class CurationResult:
 
 
 def curate_contracts(
-    staged: DataFrame, members: DataFrame, regions: DataFrame, aliases: DataFrame | None, ctx: CurationContext
+    staged: DataFrame,
+    members: DataFrame,
+    regions: DataFrame,
+    aliases: DataFrame | None,
+    ctx: CurationContext,
+    materialize=None,
 ) -> CurationResult:
-    """Staged contracts and members -> curated tables, quarantines and the region match table."""
+    """Staged contracts and members -> curated tables, quarantines and the region match table.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the enriched frame
+    that all outputs read, so they share one computation and a short lineage.
+    """
     matches = match_labels(distinct_labels(staged), regions, aliases)
     enriched = enriched_contracts(staged, matches, ctx)
+    if materialize is not None:
+        enriched = materialize(enriched)
     curated = enriched.where(~F.col("_out_of_range")).select(*CURATED_COLUMNS)
     rejected = enriched.where(F.col("_out_of_range")).select(
         F.lit(PROGRESS_CODE).alias("error_codes"),

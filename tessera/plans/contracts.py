@@ -32,6 +32,18 @@ AS_OF = cur.DEFAULT_AS_OF
 _PLANS: dict[tuple, object] = {}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    This cuts the lineage of frames that many queries read, so their plans stay small and
+    a lost executor costs a re-read, not a recomputation of the whole typing.
+    """
+    from tessera.operators.layers import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_plan(spark: SparkSession, tables_dir: str, name: str, build):
     key = (id(spark), spark.sparkContext.applicationId, tables_dir, name)
     if key not in _PLANS:
@@ -65,11 +77,10 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Persisted: every staging output and check reads this one tagged plan. MEMORY_AND_DISK
-    # spills instead of failing, and a lost block is recomputed from lineage.
+    # Checkpointed: every staging output and check reads this one tagged table.
     return shared_plan(
         spark, tables_dir, "tagged",
-        lambda: st.tag_rules(st.with_key_flags(typed(spark, tables_dir))).persist(StorageLevel.MEMORY_AND_DISK),
+        lambda: materialize(st.tag_rules(st.with_key_flags(typed(spark, tables_dir)))),
     )
 
 
@@ -95,9 +106,9 @@ def curation(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> cur.C
         ctx = staging_context(spark, tables_dir)
         result = staging(spark, tables_dir)
         cctx = cur.CurationContext(processed_at=ctx.staged_at, as_of=as_of)
-        out = cur.curate_contracts(result.contracts, result.members, regions(spark, tables_dir), aliases(spark, tables_dir), cctx)
-        out.enriched.persist(StorageLevel.MEMORY_AND_DISK)
-        return out
+        return cur.curate_contracts(
+            result.contracts, result.members, regions(spark, tables_dir), aliases(spark, tables_dir), cctx, materialize=materialize
+        )
 
     return shared_plan(spark, tables_dir, f"curation:{as_of.isoformat()}", build)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import analytics as an
 from tessera.operators import population as pop
-from tessera.plans.contracts import aliases, curation, regions, shared_plan
+from tessera.plans.contracts import aliases, curation, materialize, regions, shared_plan
 from tessera.sources import cubes
 from tessera.sources.contracts import read_table
 
@@ -19,8 +19,7 @@ GEO_DIMENSION = "Geolocation"
 def pxweb_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     def build():
         decoded = cubes.pxweb_to_rows(read_table(spark, tables_dir, "pxweb_docs"))
-        decoded.cells.persist(StorageLevel.MEMORY_AND_DISK)
-        return decoded
+        return cubes.Decoded(materialize(decoded.cells), decoded.rejected)
 
     return shared_plan(spark, tables_dir, "pxweb", build)
 
@@ -49,8 +48,7 @@ def pxweb_population(spark: SparkSession, tables_dir: str) -> pop.PopulationResu
     def build():
         cells = pxweb_decoded(spark, tables_dir).cells
         result = pop.region_population(cells, regions(spark, tables_dir), REGION_DIMENSION, match_on="code")
-        result.population.persist(StorageLevel.MEMORY_AND_DISK)
-        return result
+        return pop.PopulationResult(materialize(result.population), result.errors)
 
     return shared_plan(spark, tables_dir, "pxweb_population", build)
 
@@ -63,8 +61,7 @@ def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jsonstat_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     def build():
         decoded = cubes.jsonstat_to_rows(read_table(spark, tables_dir, "jsonstat_docs"))
-        decoded.cells.persist(StorageLevel.MEMORY_AND_DISK)
-        return decoded
+        return cubes.Decoded(materialize(decoded.cells), decoded.rejected)
 
     return shared_plan(spark, tables_dir, "jsonstat", build)
 
