@@ -221,7 +221,9 @@ def python_float_text(value: Column | str) -> Column:
 
     Spark prints doubles in Java's notation (``7.332558185E7``). Inside Python's plain range
     (1e-4 <= |x| < 1e16) the digits are re-printed through a decimal; outside it the Java
-    mantissa and exponent are rewritten. NaN gives null.
+    mantissa and exponent are rewritten. NaN gives null. Java 17 does not always print the
+    shortest digits (for example ``4.9E-324`` for the smallest subnormal, where Python prints
+    ``5e-324``); such values keep Java's digits.
     """
     x = col_of(value).cast("double")
     java = x.cast("string")
@@ -232,7 +234,7 @@ def python_float_text(value: Column | str) -> Column:
         mantissa,
         F.lit("e"),
         F.when(exponent < 0, "-").otherwise("+"),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
+        F.when(F.abs(exponent) < 10, F.concat(F.lit("0"), F.abs(exponent).cast("string"))).otherwise(F.abs(exponent).cast("string")),
     )
     in_plain = (F.abs(x) >= 1e-4) & (F.abs(x) < 1e16)
     return (
