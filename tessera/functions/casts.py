@@ -118,25 +118,21 @@ def _parts(text: Column, pattern: str, groups: int) -> Column:
     return F.when(text.rlike(pattern), F.split(joined, r"\|"))
 
 
-def datetime_parts(text: Column) -> Column:
-    """First step of the date parser: the ISO and alternate-format groups of prepared text.
+def iso_groups(text: Column) -> Column:
+    """ISO groups of prepared text (one regex pass), null when it is not ISO."""
+    return _parts(text, ISO_PATTERN, 8)
 
-    One regex pass per format. Returns ``struct(present, iso, alt)`` where ``iso`` and ``alt``
-    are arrays of group texts, null when the format does not match.
-    """
-    return F.struct(
-        text.isNotNull().alias("present"),
-        _parts(text, ISO_PATTERN, 8).alias("iso"),
-        _parts(text, ALTERNATE_PATTERN, 7).alias("alt"),
-    )
 
+def alternate_groups(text: Column) -> Column:
+    """Month-first AM/PM groups of prepared text (one regex pass), null when it does not match."""
+    return _parts(text, ALTERNATE_PATTERN, 7)
 
-def datetime_candidates(parts: Column) -> Column:
-    """Second step: ``struct(iso, alt, present)`` timestamps from the groups of :func:`datetime_parts`.
 
-    The value is built from calendar parts, so it does not depend on the session time zone.
+def iso_timestamp(iso: Column) -> Column:
+    """Timestamp from the groups of :func:`iso_groups`, offset converted to UTC.
+
+    Built from calendar parts, so it does not depend on the session time zone.
     """
-    iso = parts["iso"]
 
     def ip(i: int) -> Column:
         return F.element_at(iso, i)
@@ -153,11 +149,14 @@ def datetime_candidates(parts: Column) -> Column:
     )
     ih, im, isec = num(ip(4)), num(ip(5)), num(ip(6))
     iso_micros = _time_of_day_micros(ih, im, isec, ip(7)) - zone_minutes.cast("long") * 60_000_000
-    iso_value = F.when(
+    return F.when(
         iso_date.isNotNull() & (ih < 24) & (im < 60) & (isec < 60),
         F.timestamp_add("MICROSECOND", iso_micros, iso_date.cast("timestamp_ntz")),
     )
-    alt = parts["alt"]
+
+
+def alternate_timestamp(alt: Column) -> Column:
+    """Timestamp from the groups of :func:`alternate_groups`."""
 
     def ap(i: int) -> Column:
         return F.element_at(alt, i)
@@ -165,25 +164,19 @@ def datetime_candidates(parts: Column) -> Column:
     alt_date = F.try_to_date(F.concat_ws("-", ap(3), ap(1), ap(2)), "yyyy-M-d")
     ah, am, asec = ap(4).cast("int"), ap(5).cast("int"), ap(6).cast("int")
     hour24 = F.when(ah == 12, 0).otherwise(ah) + F.when(F.upper(ap(7)) == "PM", 12).otherwise(0)
-    alt_value = F.when(
+    return F.when(
         alt_date.isNotNull() & (ah >= 1) & (ah <= 12) & (am < 60) & (asec < 60),
         F.timestamp_add("MICROSECOND", _time_of_day_micros(hour24, am, asec, F.lit("")), alt_date.cast("timestamp_ntz")),
     )
-    return F.struct(iso_value.alias("iso"), alt_value.alias("alt"), parts["present"].alias("present"))
-
 
-def parse_datetime_struct(text: Column) -> Column:
-    """Both steps in one expression; wide tables should run them in separate projections."""
-    return datetime_candidates(datetime_parts(text))
 
-
-def finish_datetime(parts: Column) -> ParsedTime:
-    """Flags and value from the struct of :func:`parse_datetime_struct` (referenced, not rebuilt)."""
-    parsed = F.coalesce(parts["iso"], parts["alt"])
-    used_alternate = parts["iso"].isNull() & parts["alt"].isNotNull()
+def finish_datetime(iso_value: Column, alt_value: Column, present: Column) -> ParsedTime:
+    """Value and flags from the two candidate timestamps (columns, referenced not rebuilt)."""
+    parsed = F.coalesce(iso_value, alt_value)
+    used_alternate = iso_value.isNull() & alt_value.isNotNull()
     placeholder = F.coalesce(F.to_date(parsed) == F.lit(PLACEHOLDER_DAY).cast("date"), F.lit(False))
     final = F.when(~placeholder, parsed)
-    bad = parts["present"] & parsed.isNull()
+    bad = present & parsed.isNull()
     return ParsedTime(final, bad, used_alternate, placeholder)
 
 
@@ -193,20 +186,25 @@ def parse_datetime(value: Column | str) -> ParsedTime:
     Fractions beyond six digits are cut. An ISO offset converts the time to UTC and is
     then dropped. The alternate format is tried only when ISO fails and sets
     ``used_alternate``. Any time on 1900-01-01 is null with ``placeholder``. For wide
-    tables prefer :func:`parse_datetime_struct` in one projection and
-    :func:`finish_datetime` in the next, so each text is parsed once.
+    tables use :func:`parse_datetime_frame` (or the same steps in separate projections)
+    so each text is parsed once.
     """
-    return finish_datetime(parse_datetime_struct(datetime_text(value)))
+    text = datetime_text(value)
+    return finish_datetime(iso_timestamp(iso_groups(text)), alternate_timestamp(alternate_groups(text)), text.isNotNull())
 
 
 def parse_datetime_frame(df, text_column: str, prefix: str = "_dt") -> tuple:
     """Add the parse of ``text_column`` to ``df`` in three projections; returns ``(df, ParsedTime)``.
 
-    Each step reads the previous step's column, so every regex runs once per value.
+    Intermediate values are separate columns (not struct fields, which Catalyst would inline
+    into every reference), so each regex runs once per value.
     """
-    step1 = df.withColumn(f"{prefix}_parts", datetime_parts(datetime_text(text_column)))
-    step2 = step1.withColumn(f"{prefix}_cand", datetime_candidates(F.col(f"{prefix}_parts"))).drop(f"{prefix}_parts")
-    return step2, finish_datetime(F.col(f"{prefix}_cand"))
+    step1 = df.withColumn(f"{prefix}_text", datetime_text(text_column))
+    step2 = step1.withColumns({f"{prefix}_iso": iso_groups(F.col(f"{prefix}_text")), f"{prefix}_alt": alternate_groups(F.col(f"{prefix}_text"))})
+    step3 = step2.withColumns(
+        {f"{prefix}_ti": iso_timestamp(F.col(f"{prefix}_iso")), f"{prefix}_ta": alternate_timestamp(F.col(f"{prefix}_alt"))}
+    )
+    return step3, finish_datetime(F.col(f"{prefix}_ti"), F.col(f"{prefix}_ta"), F.col(f"{prefix}_text").isNotNull())
 
 
 def parse_bool(value: Column | str) -> Parsed:

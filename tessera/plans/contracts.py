@@ -21,6 +21,7 @@ from tessera.functions.regions import region_keys
 from tessera.functions.text import clean_text, join_codes, strip
 from tessera.operators import curation as cur
 from tessera.operators import staging as st
+from tessera.operators.partitioning import spread
 from tessera.sources.contracts import latest_run_scan as scan_latest
 from tessera.sources.contracts import read_table, schema_problems
 
@@ -56,7 +57,7 @@ def raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared_plan(spark, tables_dir, "latest_raw", lambda: scan_latest(raw_snapshot(spark, tables_dir)))
+    return shared_plan(spark, tables_dir, "latest_raw", lambda: spread(scan_latest(raw_snapshot(spark, tables_dir))))
 
 
 def latest_run_id(spark: SparkSession, tables_dir: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import analytics as an
 from tessera.operators import population as pop
+from tessera.operators.partitioning import spread
 from tessera.plans.contracts import aliases, curation, materialize, regions, shared_plan
 from tessera.sources import cubes
 from tessera.sources.contracts import read_table
@@ -18,7 +19,7 @@ GEO_DIMENSION = "Geolocation"
 
 def pxweb_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     def build():
-        decoded = cubes.pxweb_to_rows(read_table(spark, tables_dir, "pxweb_docs"))
+        decoded = cubes.pxweb_to_rows(spread(read_table(spark, tables_dir, "pxweb_docs")))
         return cubes.Decoded(materialize(decoded.cells), decoded.rejected)
 
     return shared_plan(spark, tables_dir, "pxweb", build)
@@ -60,7 +61,7 @@ def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def jsonstat_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     def build():
-        decoded = cubes.jsonstat_to_rows(read_table(spark, tables_dir, "jsonstat_docs"))
+        decoded = cubes.jsonstat_to_rows(spread(read_table(spark, tables_dir, "jsonstat_docs")))
         return cubes.Decoded(materialize(decoded.cells), decoded.rejected)
 
     return shared_plan(spark, tables_dir, "jsonstat", build)
