@@ -27,6 +27,70 @@ from tessera.sources.contracts import read_table, schema_problems
 
 AS_OF = cur.DEFAULT_AS_OF
 
+# Reference SQL (DuckDB, tables registered as views under their names) for queries whose
+# result plain SQL can state; tests compare the Spark queries with them.
+CLEANED_TEXT_VALUES_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT 'description' AS source_column, description AS raw FROM contract_snapshot
+  UNION SELECT DISTINCT 'category', category FROM contract_snapshot
+  UNION SELECT DISTINCT 'status', status FROM contract_snapshot
+  UNION SELECT DISTINCT 'region', region FROM contract_snapshot
+  UNION SELECT DISTINCT 'province', province FROM contract_snapshot
+)
+SELECT source_column, raw, NULLIF(regexp_replace(raw, '^\s+|\s+$', '', 'g'), '') AS cleaned
+FROM v WHERE raw IS NOT NULL
+"""
+
+BOOLEAN_WORD_VALUES_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT 'verified' AS source_column, CAST(verified AS VARCHAR) AS raw FROM contract_snapshot
+  UNION SELECT DISTINCT 'isVerifiedByDpwh', CAST(isVerifiedByDpwh AS VARCHAR) FROM contract_snapshot
+  UNION SELECT DISTINCT 'isVerifiedByPublic', CAST(isVerifiedByPublic AS VARCHAR) FROM contract_snapshot
+  UNION SELECT DISTINCT 'isLive', CAST(isLive AS VARCHAR) FROM contract_snapshot
+  UNION SELECT DISTINCT 'hasImages', CAST(hasImages AS VARCHAR) FROM contract_snapshot
+), w AS (SELECT source_column, raw, lower(NULLIF(regexp_replace(raw, '^\s+|\s+$', '', 'g'), '')) AS t FROM v)
+SELECT source_column, raw,
+  CASE WHEN t IN ('true', 't', '1', 'yes') THEN true WHEN t IN ('false', 'f', '0', 'no') THEN false END AS value,
+  (t IS NOT NULL AND t NOT IN ('true', 't', '1', 'yes', 'false', 'f', '0', 'no')) AS bad
+FROM w
+"""
+
+WHOLE_YEAR_VALUES_SQL = r"""
+WITH v AS (SELECT DISTINCT infraYear AS raw FROM contract_snapshot WHERE infraYear IS NOT NULL),
+t AS (SELECT raw, replace(NULLIF(regexp_replace(raw, '^\s+|\s+$', '', 'g'), ''), ',', '') AS s FROM v),
+n AS (SELECT raw, s, CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(s AS DOUBLE) END AS x FROM t)
+SELECT raw,
+  CASE WHEN x = round(x) THEN CAST(x AS BIGINT) END AS value,
+  (s IS NOT NULL AND x IS NULL) OR (x IS NOT NULL AND x <> round(x)) AS bad
+FROM n
+"""
+
+REPEATED_AND_BLANK_KEYS_SQL = r"""
+WITH latest AS (SELECT source_name, max(run_id) AS run_id FROM contract_snapshot GROUP BY source_name),
+r AS (
+  SELECT coalesce(NULLIF(regexp_replace(c.contractId, '^\s+|\s+$', '', 'g'), ''), '') AS k
+  FROM contract_snapshot c JOIN latest l ON c.source_name = l.source_name AND c.run_id = l.run_id
+),
+counts AS (SELECT k, count(*) AS n FROM r GROUP BY k)
+SELECT k AS contract_key, 'Q_MISSING_CONTRACT_ID' AS code, n AS rows FROM counts WHERE k = ''
+UNION ALL
+SELECT k, 'Q_DUPLICATE_CONTRACT_ID', n FROM counts WHERE k <> '' AND n > 1
+"""
+
+LATEST_RUN_ROWS_SQL = r"""
+WITH latest AS (SELECT source_name, max(run_id) AS run_id FROM contract_snapshot GROUP BY source_name)
+SELECT c.source_name, c.run_id, c.contractId, c.status
+FROM contract_snapshot c JOIN latest l ON c.source_name = l.source_name AND c.run_id = l.run_id
+"""
+
+REGION_LEVEL_ROWS_SQL = r"""
+SELECT regexp_replace(psgc_code, '^\s+|\s+$', '', 'g') AS psgc_code,
+       regexp_replace(name, '^\s+|\s+$', '', 'g') AS region_name
+FROM psgc_gazetteer
+WHERE regexp_replace(geographic_level, '^\s+|\s+$', '', 'g') = 'Reg'
+ORDER BY psgc_code
+"""
+
 # Logical plans shared by several queries, built once per session and tables folder.
 # A DataFrame is an immutable plan, so reuse changes no result; it only saves the
 # Python-side construction of the wide typing projection.
