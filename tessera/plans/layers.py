@@ -256,3 +256,60 @@ def ingest_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = read_table(spark, tables_dir, "file_manifest")
     out = fs.admit_payloads(landed, manifest, f"{root}/payloads", f"{root}/manifest")
     return out.select("file_id", "source_name", "run_id", "sha256", "bytes", "outcome")
+
+
+def validate_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every layer check as PASS, FAIL, WARN or SKIP rows, followed by one total row per status.
+
+    Manifest entries that are missing, modified or miscounted fail; row accounting and the
+    curated invariants come from their own checks; population gaps warn; target keys that
+    are missing or carry another hash fail, extra target keys warn. When a curated
+    invariant fails, the partition and target checks are skipped.
+    """
+    from tessera.plans.documents import population_coverage
+
+    manifest = verify_manifest(spark, tables_dir).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    manifest_rows = manifest.select(
+        F.concat(F.lit("manifest_"), F.col("status")).alias("check_name"),
+        F.when(F.col("status") == "ok", "PASS").otherwise("FAIL").alias("status"),
+        F.concat(F.col("n").cast("string"), F.lit(" entries")).alias("detail"),
+    )
+    invariants = check_invariants(spark, tables_dir)
+    invariants_ok = invariants.where(F.col("status") != "PASS").limit(1).count() == 0
+    invariant_rows = invariants.select(
+        F.concat(F.lit("invariant_"), F.col("check_name")).alias("check_name"), "status",
+        F.concat(F.col("violations").cast("string"), F.lit(" violations")).alias("detail"),
+    )
+    reconcile = reconcile_layers(spark, tables_dir)
+    reconcile_rows = reconcile.select(
+        "check_name",
+        F.when(F.lit(not invariants_ok) & (F.col("check_name") == "curated_to_partitions"), "SKIP").otherwise(F.col("status")).alias("status"),
+        F.concat_ws(" / ", F.col("expected").cast("string"), F.col("actual").cast("string")).alias("detail"),
+    )
+    gaps = population_coverage(spark, tables_dir)
+    gap_rows = gaps.select(
+        F.concat(F.lit("population_doc_"), F.col("doc_id").cast("string")).alias("check_name"),
+        F.when(F.col("has_gap"), "WARN").otherwise("PASS").alias("status"),
+        F.concat_ws(" ", F.lit("null values"), F.col("null_values").cast("string"), F.lit("unmatched"), F.col("unmatched_labels").cast("string")).alias("detail"),
+    )
+    if invariants_ok:
+        diff = target_diff(spark, tables_dir).groupBy("problem", "severity").agg(F.count(F.lit(1)).alias("n"))
+        target_rows = diff.select(
+            F.concat(F.lit("target_"), F.col("problem")).alias("check_name"), F.col("severity").alias("status"),
+            F.concat(F.col("n").cast("string"), F.lit(" keys")).alias("detail"),
+        )
+    else:
+        target_rows = spark.createDataFrame([("target_diff", "SKIP", "curated invariants failed")], "check_name string, status string, detail string")
+    checks = manifest_rows.unionByName(invariant_rows).unionByName(reconcile_rows).unionByName(gap_rows).unionByName(target_rows)
+    checks = materialize_small(checks)
+    totals = checks.groupBy("status").agg(F.count(F.lit(1)).alias("n")).select(
+        F.concat(F.lit("total_"), F.lower("status")).alias("check_name"), F.col("status"), F.col("n").cast("string").alias("detail"),
+    )
+    return checks.unionByName(totals)
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a small report so its totals are computed from the same rows."""
+    from tessera.plans.contracts import materialize
+
+    return materialize(df)
