@@ -140,7 +140,8 @@ def iso_timestamp(iso: Column) -> Column:
     def num(c: Column) -> Column:
         return F.when(c == "", F.lit(0)).otherwise(c.cast("int"))
 
-    iso_date = F.try_to_date(F.concat_ws("-", ip(1), ip(2), ip(3)), "yyyy-MM-dd")
+    # Guarded: a failed parse inside try_to_date costs an exception, so only matching text is parsed.
+    iso_date = F.when(iso.isNotNull(), F.try_to_date(F.concat_ws("-", ip(1), ip(2), ip(3)), "yyyy-MM-dd"))
     zone = ip(8)
     zone_digits = F.regexp_replace(zone, "[^0-9]", "")
     zone_minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
@@ -161,7 +162,7 @@ def alternate_timestamp(alt: Column) -> Column:
     def ap(i: int) -> Column:
         return F.element_at(alt, i)
 
-    alt_date = F.try_to_date(F.concat_ws("-", ap(3), ap(1), ap(2)), "yyyy-M-d")
+    alt_date = F.when(alt.isNotNull(), F.try_to_date(F.concat_ws("-", ap(3), ap(1), ap(2)), "yyyy-M-d"))
     ah, am, asec = ap(4).cast("int"), ap(5).cast("int"), ap(6).cast("int")
     hour24 = F.when(ah == 12, 0).otherwise(ah) + F.when(F.upper(ap(7)) == "PM", 12).otherwise(0)
     return F.when(
