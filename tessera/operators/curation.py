@@ -2,7 +2,7 @@
 
 Region matching works on *distinct* labels, never on contract rows: labels and gazetteer
 names are exploded into match keys and equi-joined, so the only non-equi step (alias
-text inside a region name) runs between two reference tables whose size is checked. The
+text inside a region name) runs between two lookup tables whose size is checked. The
 per-label result then joins back to the contracts with a size-checked broadcast, which
 also keeps a hot label (one region holding a large share of rows) from skewing a shuffle.
 """
@@ -82,7 +82,7 @@ def match_labels(labels: DataFrame, regions: DataFrame, aliases: DataFrame | Non
     )
     no_key = labels.join(by_key.select("region_label").distinct(), "region_label", "left_anti")
     if aliases is not None:
-        # Alias targets against region names: two reference tables, both checked small.
+        # Alias targets against region names: two lookup tables, both checked small.
         alias_candidates = (
             checked_broadcast(aliases.select(normalise("alias").alias("alias_key"), normalise("target").alias("target_key")))
             .join(F.broadcast(regions.select("psgc_code", "region_name", normalise("region_name").alias("name_key"))),

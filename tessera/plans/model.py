@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tessera.operators import model as md
 from tessera.plans.contracts import curation, materialize, shared_plan
 
-# Boosting rounds of the registered queries. The library default is 200 (the published
-# configuration); the named queries use fewer rounds so a full grid search stays quick.
+# Boosting rounds of the named queries. ``train_delay_model`` defaults to 200; the named
+# queries use fewer so the full grid search with cross-validation stays quick.
 QUERY_ROUNDS = 10
 
 
