@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -59,19 +60,20 @@ def stratified_split(features: DataFrame, seed: int = 42, test_share: float = 0.
     band are test, above it train, and only the band is ranked exactly.
     """
     h = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col("contract_id")))
-    grid = [i / 1000 for i in range(1001)]
-    margin = 1.0 / 1000 + 2.0 / accuracy
+    steps = 1_000
+    grid = [i / steps for i in range(steps + 1)]
+    margin = 1.0 / steps + 2.0 / accuracy
     stats = h.groupBy("label").agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_h", grid, accuracy).alias("_grid")
     )
     stats = stats.withColumn("_k", F.round(F.col("_n") * F.lit(test_share)).cast("long"))
     q = F.col("_k") / F.col("_n")
-    lo_i = F.greatest(F.lit(0), F.floor((q - margin) * 1000).cast("int"))
-    hi_i = F.least(F.lit(1000), F.ceil((q + margin) * 1000).cast("int"))
+    lo_i = F.greatest(F.lit(0), F.floor((q - margin) * steps).cast("int"))
+    hi_i = F.least(F.lit(steps), F.ceil((q + margin) * steps).cast("int"))
     bounds = stats.select(
         "label", "_k",
         F.when(lo_i > 0, F.element_at("_grid", lo_i + 1)).alias("_lo"),
-        F.when(hi_i < 1000, F.element_at("_grid", hi_i + 1)).alias("_hi"),
+        F.when(hi_i < steps, F.element_at("_grid", hi_i + 1)).alias("_hi"),
     )
     # A class whose band reaches an end of the grid has no bound there; the band covers it.
     tagged = h.join(F.broadcast(bounds), "label")
@@ -100,9 +102,12 @@ def capped_levels(split_features: DataFrame, features=CATEGORICAL_FEATURES, keep
     return counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= keep).select("feature", "value")
 
 
-def capped_one_hot(split_features: DataFrame, features=CATEGORICAL_FEATURES, keep: int = 9) -> DataFrame:
-    """Each categorical value replaced by its capped level: a kept value or ``__other__``."""
-    levels = capped_levels(split_features, features, keep).withColumn("_kept", F.lit(True))
+def capped_one_hot(split_features: DataFrame, features=CATEGORICAL_FEATURES, keep: int = 9, levels: DataFrame | None = None) -> DataFrame:
+    """Each categorical value replaced by its capped level: a kept value or ``__other__``.
+
+    Levels are fitted on the training rows of ``split_features`` unless given.
+    """
+    levels = (levels if levels is not None else capped_levels(split_features, features, keep)).withColumn("_kept", F.lit(True))
     out = split_features
     for f in features:
         lv = F.broadcast(levels.where(F.col("feature") == f).select(F.col("value").alias(f"_{f}_v"), F.col("_kept").alias(f"_{f}_k")))
@@ -170,16 +175,20 @@ def train_delay_model(
     """Tune GBT by ``folds``-fold CV on ROC AUC over training rows; None below 100 rows or with one class."""
     encoded = _prepare(capped_one_hot(split_features))
     train = encoded.where(F.col("split") == "train")
+    train = train.withColumn("fold", (F.abs(F.xxhash64(F.lit(seed + 1), F.col("contract_id"))) % folds).cast("int"))
+    # Every fold and boosting round reads the training rows: compute them once.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes")).first()
     if stats["n"] < MIN_MODEL_ROWS or stats["classes"] < 2:
+        train.unpersist()
         return None
-    train = train.withColumn("fold", (F.abs(F.xxhash64(F.lit(seed + 1), F.col("contract_id"))) % folds).cast("int"))
     pipeline = delay_pipeline(max_iter, seed=seed)
     gbt = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(gbt.stepSize, list(steps)).addGrid(gbt.maxDepth, list(depths)).build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", seed=seed)
     fitted = cv.fit(train)
+    train.unpersist()
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     params = {p.name: v for p, v in grid[best].items()}
     return TrainedModel(fitted.bestModel, float(fitted.avgMetrics[best]), params)
@@ -207,35 +216,45 @@ def model_metrics(scored: DataFrame) -> DataFrame:
     return out.select("roc_auc", "balanced_accuracy", "positive_rate", auc_band(F.col("roc_auc")).alias("band"))
 
 
-def permutation_importance(model, split_features: DataFrame, repeats: int = 5, seed: int = 42, buckets: int = 64, top: int = 3) -> DataFrame:
+def permutation_importance(
+    model, split_features: DataFrame, repeats: int = 5, seed: int = 42, bucket_rows: int = 200_000, top: int = 3
+) -> DataFrame:
     """Mean and standard deviation of the test AUC drop when one input feature is shuffled.
 
-    A shuffle pairs each test row with another row's value inside hash buckets (a
-    ``row_number`` self-join per bucket), so no task holds the whole test set. All
-    (feature, repeat) variants are scored in one transform and one grouped AUC.
+    A shuffle pairs each test row with another row's values inside hash buckets of about
+    ``bucket_rows`` rows (a ``row_number`` self-join per bucket), so no task holds more
+    than one bucket. All repeats share one donor join; each joined row then yields one
+    variant per feature (that feature taken from the donor), and every variant is scored
+    in one transform and one grouped AUC.
     """
     test = split_features.where(F.col("split") == "test")
-    base = grouped_auc(score_rows(model, split_features).withColumn("_g", F.lit(1)), ["_g"]).select(F.col("roc_auc").alias("_base"))
+    # About ``bucket_rows`` test rows per bucket: one bucket (a true shuffle) for small test
+    # sets, many parallel buckets for large ones.
+    buckets = max(1, -(-test.count() // bucket_rows))
+    levels = capped_levels(split_features)
+    base = grouped_auc(score_rows(model, split_features).withColumn("_g", F.lit(1)), ["_g"]).select(F.col("roc_auc").alias("_base"), F.lit(1).alias("_k"))
     inputs = list(NUMERIC_FEATURES) + list(CATEGORICAL_FEATURES)
-    variants = None
-    for r in range(repeats):
-        bucket = (F.abs(F.xxhash64(F.lit(seed), F.lit(r), F.col("contract_id"))) % buckets).cast("int")
-        keyed = test.withColumn("_b", bucket)
-        w_row = Window.partitionBy("_b").orderBy("contract_id")
-        w_val = Window.partitionBy("_b").orderBy(F.xxhash64(F.lit(seed + 7), F.lit(r), F.col("contract_id")), "contract_id")
-        rows = keyed.withColumn("_rn", F.row_number().over(w_row))
-        donors = keyed.withColumn("_rn", F.row_number().over(w_val))
-        for f in inputs:
-            donor = donors.select("_b", "_rn", F.col(f).alias("_donor"))
-            v = rows.join(donor, ["_b", "_rn"]).withColumn(f, F.col("_donor")).drop("_donor", "_b", "_rn")
-            v = v.withColumns({"_feature": F.lit(f), "_repeat": F.lit(r)})
-            variants = v if variants is None else variants.unionByName(v)
-    encoded = _prepare(capped_one_hot(variants.unionByName(split_features.where(F.col("split") == "train").withColumns({"_feature": F.lit("__train__"), "_repeat": F.lit(-1)}))))
-    encoded = encoded.where(F.col("_feature") != "__train__")
+    per_repeat = test.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    per_repeat = per_repeat.withColumn("_b", (F.abs(F.xxhash64(F.lit(seed), F.col("_repeat"), F.col("contract_id"))) % buckets).cast("int"))
+    rows = per_repeat.withColumn("_rn", F.row_number().over(Window.partitionBy("_repeat", "_b").orderBy("contract_id")))
+    donor_order = F.xxhash64(F.lit(seed + 7), F.col("_repeat"), F.col("contract_id"))
+    donors = per_repeat.withColumn("_rn", F.row_number().over(Window.partitionBy("_repeat", "_b").orderBy(donor_order, "contract_id")))
+    donors = donors.select("_repeat", "_b", "_rn", F.struct(*inputs).alias("_d"))
+    joined = rows.join(donors, ["_repeat", "_b", "_rn"])
+    keep = [c for c in split_features.columns if c not in inputs]
+    variants = joined.select(
+        "_repeat", *keep,
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(f).alias("_feature"), *[(F.col("_d")[c] if c == f else F.col(c)).alias(c) for c in inputs])
+                for f in inputs
+            ])
+        ).alias("_v"),
+    ).select("_repeat", *keep, "_v.*")
+    encoded = _prepare(capped_one_hot(variants, levels=levels))
     scored = model.transform(encoded).select("_feature", "_repeat", "label", vector_to_array("probability")[1].alias("score"))
-    aucs = grouped_auc(scored, ["_feature", "_repeat"])
-    base_row = base.withColumn("_k", F.lit(1))
-    drops = aucs.withColumn("_k", F.lit(1)).join(F.broadcast(base_row), "_k").withColumn("drop", F.col("_base") - F.col("roc_auc"))
+    aucs = grouped_auc(scored, ["_feature", "_repeat"]).withColumn("_k", F.lit(1))
+    drops = aucs.join(F.broadcast(base), "_k").withColumn("drop", F.col("_base") - F.col("roc_auc"))
     stats = drops.groupBy(F.col("_feature").alias("feature")).agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
     # One row per input feature: a handful of rows ranked in one task.
     w = Window.orderBy(F.desc("mean_drop"), F.asc("feature"))

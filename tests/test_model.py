@@ -59,3 +59,30 @@ def test_capped_levels_keep_nine_most_frequent(spark):
     enc = {r["contract_id"]: r["category_level"] for r in md.capped_one_hot(df).collect()}
     assert enc["c0-0"] == "cat00" and enc["c8-0"] == "cat08"
     assert enc["c9-0"] == md.OTHER_LEVEL and enc["t1"] == md.OTHER_LEVEL
+
+
+def test_planted_feature_ranks_first(spark):
+    # Made-up model rows: the label depends on log_cost only.
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        cost = rng.uniform(10, 20)
+        rows.append((f"K{i:04d}", cost, rng.uniform(10, 20), rng.uniform(80, 100), rng.randint(1, 6), rng.randint(1, 3),
+                     0, rng.randint(2016, 2025), rng.choice(["Roads", "Flood", "Bridge"]), rng.choice(["R1", "R2"]), int(cost > 15)))
+    schema = ("contract_id string, log_cost double, log_abc double, award_to_abc_pct double, bidder_count bigint, "
+              "contractor_count bigint, is_joint_venture int, infra_year bigint, category string, region string, label int")
+    split = md.stratified_split(spark.createDataFrame(rows, schema)).checkpoint(eager=True)
+    trained = md.train_delay_model(split, max_iter=5, steps=(0.1,), depths=(3,))
+    assert trained is not None and trained.cv_auc > 0.9
+    ranked = md.permutation_importance(trained.model, split, repeats=2).orderBy("rank").collect()
+    assert ranked[0]["feature"] == "log_cost" and ranked[0]["top"]
+    scored = md.score_rows(trained.model, split)
+    assert md.model_metrics(scored).collect()[0]["roc_auc"] > 0.9
+
+
+def test_model_skipped_below_minimum_rows(spark):
+    rows = [(f"K{i}", 1.0, 1.0, 1.0, 1, 1, 0, 2020, "c", "r", i % 2) for i in range(50)]
+    schema = ("contract_id string, log_cost double, log_abc double, award_to_abc_pct double, bidder_count bigint, "
+              "contractor_count bigint, is_joint_venture int, infra_year bigint, category string, region string, label int")
+    split = md.stratified_split(spark.createDataFrame(rows, schema))
+    assert md.train_delay_model(split, max_iter=2, steps=(0.1,), depths=(3,)) is None
