@@ -186,7 +186,11 @@ def train_delay_model(
     gbt = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(gbt.stepSize, list(steps)).addGrid(gbt.maxDepth, list(depths)).build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", seed=seed)
+    # Grid points are independent fits: run them concurrently as separate Spark jobs.
+    cv = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", seed=seed,
+        parallelism=min(len(grid), 4),
+    )
     fitted = cv.fit(train)
     train.unpersist()
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
