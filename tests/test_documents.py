@@ -80,3 +80,18 @@ def test_page_discovery_and_totals(spark):
     assert totals[1] == (2, 3, 2)
     assert totals[2] == (4, None, 1)
     assert totals[5] == (None, None, 0)
+
+
+def test_flatten_aligns_to_first_batch(spark):
+    from datetime import datetime
+
+    # Made-up pages of one run: the second page has a new nested field and lacks one.
+    rows = [
+        (1, "r", 1, datetime(2025, 1, 1), json.dumps({"items": [{"contractId": "A", "budget": 1, "location": {"region": "X", "geo": {"lat": 1.5}}}]})),
+        (2, "r", 2, datetime(2025, 1, 2), json.dumps({"items": [{"contractId": "B", "location": {"region": "Y"}, "extra": [1, 2]}]})),
+    ]
+    df = spark.createDataFrame(rows, "page_id long, run_id string, page_no int, fetched_at timestamp, body string")
+    out = pages.flatten_align_append(df, pages.page_records(df))
+    got = {(r["page_id"], r["column_name"]): r["value"] for r in out.collect()}
+    assert set(c for _, c in got) == {"contractId", "budget", "location.region", "location.geo.lat"}
+    assert got[(1, "location.geo.lat")] == "1.5" and got[(2, "budget")] is None and got[(2, "location.region")] == '"Y"'
