@@ -68,15 +68,15 @@ def linear_svm(x: np.ndarray, first: np.ndarray, penalty: float = 1e-2, steps: i
     """
     scale = 1 / np.maximum(x.std(axis=0), 1e-6)
     scaled = (np.column_stack([x * scale, np.ones(len(x))]) / np.sqrt(x.shape[1])).astype(np.float32)
-    sign = np.where(first, 1.0, -1.0)
-    share = np.where(first, 0.5 / max(1, first.sum()), 0.5 / max(1, (~first).sum()))  # both sides count alike
-    probe = np.ones(scaled.shape[1])
+    sign = np.where(first, 1, -1).astype(np.float32)
+    share = np.where(first, 0.5 / max(1, first.sum()), 0.5 / max(1, (~first).sum())).astype(np.float32)  # both sides count alike
+    probe = np.ones(scaled.shape[1], np.float32)
     for _ in range(20):  # the largest curvature bounds the step
         probe = scaled.T @ (share * (scaled @ probe))
-        curvature = np.linalg.norm(probe)
+        curvature = float(np.linalg.norm(probe))
         probe /= max(curvature, 1e-12)
     rate = 1 / (2 * curvature + penalty)
-    weights = ahead = np.zeros(scaled.shape[1])
+    weights = ahead = np.zeros(scaled.shape[1], np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - sign * (scaled @ ahead))
         new = ahead - rate * (penalty * ahead - 2 * scaled.T @ (share * sign * short))

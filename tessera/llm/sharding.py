@@ -19,21 +19,22 @@ from tessera.llm.tables import n_words, written
 BUNDLES = 8192
 #: Parts of a shard that a group may fill before it is split.
 PARTS = 256
-SIZES = ("bytes", "tokens", "rows")
+#: What is balanced, and how much each counts. Bytes come first: shards are equal by them.
+SIZES = {"bytes": 50.0, "tokens": 1.0, "rows": 1.0}
 
 
-def choose_shards(vectors: np.ndarray, shards: int) -> np.ndarray:
+def choose_shards(vectors: np.ndarray, shards: int, weights: tuple[float, ...] = (1.0, 1.0, 1.0)) -> np.ndarray:
     """The shard of each vector (one row each, one column per size), largest vector first.
 
     Sizes count as shares of their total. A vector goes where its dot product with the
-    remaining capacities is highest; on a tie, to the lowest shard.
+    remaining capacities, each size by its weight, is highest; on a tie, to the lowest shard.
     """
     totals = vectors.sum(axis=0)
     share = vectors / np.where(totals > 0, totals, 1)
     left = np.full((shards, vectors.shape[1]), 1 / shards)
     chosen = np.zeros(len(vectors), dtype=np.int64)
     for i in np.argsort(-share.max(axis=1), kind="stable"):
-        chosen[i] = np.argmax(left @ share[i])
+        chosen[i] = np.argmax(left @ (share[i] * weights))
         left[chosen[i]] -= share[i]
     return chosen
 
@@ -66,7 +67,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         .otherwise(F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "pieces"))),
     )
     bundles = bundled.groupBy("bundle").agg(*sums).orderBy("bundle").toPandas()
-    chosen = choose_shards(bundles[list(SIZES)].to_numpy(dtype=float), shards)
+    chosen = choose_shards(bundles[list(SIZES)].to_numpy(dtype=float), shards, tuple(SIZES.values()))
     places = bundles.assign(shard=chosen)
     places["first_slot"] = places.groupby("shard")["rows"].cumsum() - places["rows"]
     table = spark.createDataFrame(
