@@ -173,7 +173,7 @@ def contractor_portfolio(members: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
-def approx_contractors_by_region(members: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_contractors_by_region(members: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct contractor ids per matched region."""
     m = members.where(F.col("region_psgc_code").isNotNull())
     return m.groupBy("region_psgc_code").agg(F.approx_count_distinct("contractor_source_id", rsd).cast("long").alias("distinct_contractors"))

@@ -76,7 +76,7 @@ def match_labels(labels: DataFrame, regions: DataFrame, aliases: DataFrame | Non
     label_keys = labels.select("region_label", F.explode(region_keys("region_label")).alias("key"))
     region_key_rows = regions.select("psgc_code", "region_name", F.explode(region_keys("region_name")).alias("key"))
     by_key = (
-        label_keys.join(F.broadcast(region_key_rows), "key")
+        label_keys.join(region_key_rows, "key")
         .select("region_label", "psgc_code", "region_name")
         .distinct()
     )
@@ -85,7 +85,7 @@ def match_labels(labels: DataFrame, regions: DataFrame, aliases: DataFrame | Non
         # Alias targets against region names: two lookup tables, both checked small.
         alias_candidates = (
             checked_broadcast(aliases.select(normalise("alias").alias("alias_key"), normalise("target").alias("target_key")))
-            .join(F.broadcast(regions.select("psgc_code", "region_name", normalise("region_name").alias("name_key"))),
+            .join(regions.select("psgc_code", "region_name", normalise("region_name").alias("name_key")),
                   F.col("name_key").contains(F.col("target_key")))
             .select("alias_key", "psgc_code", "region_name")
         )

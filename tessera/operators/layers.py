@@ -7,10 +7,12 @@ written files back with the ``binaryFile`` source, in parallel on the executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, tables_dir: str, layer: str, run_id: str) -> str:
+    """The one home of a layer of a run, the same in every session: finished work is found again."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/layers/{source}/{layer}/{run_id}"
+
+
 def file_checksums(spark: SparkSession, path: str) -> DataFrame:
     """Path, bytes and SHA-256 of every data file under ``path`` (names starting with _ or . skipped)."""
     files = (
@@ -70,16 +79,21 @@ def content_digest(df: DataFrame, columns=None) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).cast("string").alias("digest"))
 
 
+def finished_tables(spark: SparkSession, root: str) -> DataFrame | None:
+    """The recorded tables of a layer that was published before, as ``unchanged``; None if it was not."""
+    manifest = _read_if_exists(spark, f"{root}/manifest")
+    return None if manifest is None else manifest.select("table_name", "rows", F.lit("unchanged").alias("status"))
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, rebuild: bool = False) -> DataFrame:
     """Write each table under ``root/<name>`` and the manifest last under ``root/manifest``.
 
     A root whose manifest exists is finished: without ``rebuild`` nothing is written and
     the recorded rows come back as ``unchanged``.
     """
+    if not rebuild and (finished := finished_tables(spark, root)) is not None:
+        return finished
     manifest_path = f"{root}/manifest"
-    existing = _read_if_exists(spark, manifest_path)
-    if existing is not None and not rebuild:
-        return existing.select("table_name", "rows", F.lit("unchanged").alias("status"))
     rows = []
     for name, df in tables.items():
         path = f"{root}/{name}"
@@ -88,7 +102,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         rows.append((name, count, path))
     listing = spark.createDataFrame(rows, "table_name string, rows long, path string")
     sums = file_checksums(spark, root).withColumn(
-        "table_name", F.regexp_extract(F.col("path"), rf"{root.rstrip('/')}/([^/]+)/", 1)
+        "table_name", F.regexp_extract(F.col("path"), r"([^/]+)/[^/]+$", 1)
     )
     per_table = sums.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"),
@@ -102,8 +116,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def with_start_partition(curated: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from tessera.functions.text import clean_text, join_codes, strip
 from tessera.operators import curation as cur
 from tessera.operators import staging as st
 from tessera.operators.partitioning import spread
+from tessera.plans.frames import one_call, shared_plan
+from tessera.sources.contracts import contract_scan as gate_columns
 from tessera.sources.contracts import latest_run_scan as scan_latest
 from tessera.sources.contracts import read_table, schema_problems
 
@@ -91,12 +93,6 @@ WHERE regexp_replace(geographic_level, '^\s+|\s+$', '', 'g') = 'Reg'
 ORDER BY psgc_code
 """
 
-# Logical plans shared by several queries, built once per session and tables folder.
-# A DataFrame is an immutable plan, so reuse changes no result; it only saves the
-# Python-side construction of the wide typing projection.
-_PLANS: dict[tuple, object] = {}
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from the written copy.
 
@@ -109,19 +105,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shared_plan(spark: SparkSession, tables_dir: str, name: str, build):
-    key = (id(spark), spark.sparkContext.applicationId, tables_dir, name)
-    if key not in _PLANS:
-        _PLANS[key] = build()
-    return _PLANS[key]
-
-
 def raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "contract_snapshot")
 
 
 def latest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared_plan(spark, tables_dir, "latest_raw", lambda: spread(scan_latest(raw_snapshot(spark, tables_dir))))
+    return shared_plan(spark, tables_dir, "latest_raw", lambda: spread(scan_latest(gate_columns(raw_snapshot(spark, tables_dir)))))
 
 
 def latest_run_id(spark: SparkSession, tables_dir: str) -> str:
@@ -132,7 +121,7 @@ def latest_run_id(spark: SparkSession, tables_dir: str) -> str:
 def staging_context(spark: SparkSession, tables_dir: str) -> st.StagingContext:
     def build():
         run_id = latest_run_id(spark, tables_dir)
-        return st.StagingContext(staged_at=st.run_time_of(run_id), environ={})
+        return st.StagingContext(staged_at=st.run_time_of(run_id), environ=None)
 
     return shared_plan(spark, tables_dir, "staging_context", build)
 
@@ -181,6 +170,7 @@ def curation(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> cur.C
 # ---------------------------------------------------------------- staging jobs
 
 
+@one_call
 def stage_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept staged contracts of the latest raw run (typed, checked, one row per contract)."""
     return staging(spark, tables_dir).contracts.select(
@@ -190,12 +180,14 @@ def stage_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the latest run with a quarantine code, raw values kept."""
     q = staging(spark, tables_dir).quarantine
     return q.select(F.col("contractId").alias("contract_id_raw"), "error_codes", "status", "abc", "startDate")
 
 
+@one_call
 def staged_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct member of each kept contract."""
     m = staging(spark, tables_dir).members
@@ -205,12 +197,14 @@ def staged_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (raw row, parse code) of the latest run."""
     t = tagged(spark, tables_dir).withColumn("contract_id_raw", F.col("_raw.contractId"))
     return st.rule_rows(t, ["typed_projection"], "contract_id_raw")
 
 
+@one_call
 def tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted error and warning codes of every raw row of the latest run."""
     t = tagged(spark, tables_dir)
@@ -221,6 +215,7 @@ def tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def key_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged keys with the number of raw rows carrying each key code."""
     keyed = tagged(spark, tables_dir)
@@ -228,6 +223,7 @@ def key_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("contract_key", "code").agg(F.count(F.lit(1)).alias("rows"))
 
 
+@one_call
 def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side of every raw row: ``quarantine`` when it has an error code, else ``kept``."""
     t = tagged(spark, tables_dir)
@@ -238,6 +234,7 @@ def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def lineage_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineage of the kept staged contracts."""
     c = staging(spark, tables_dir).contracts
@@ -249,31 +246,37 @@ def _kept_rule_rows(spark: SparkSession, tables_dir: str, group: str) -> DataFra
     return st.rule_rows(t, [group], "contract_id")
 
 
+@one_call
 def domain_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, progress and negative-amount warnings of kept contracts."""
     return _kept_rule_rows(spark, tables_dir, "domain_rules")
 
 
+@one_call
 def coordinate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial and out-of-country coordinate warnings of kept contracts."""
     return _kept_rule_rows(spark, tables_dir, "coordinate_rules")
 
 
+@one_call
 def date_order_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date-order warnings of kept contracts."""
     return _kept_rule_rows(spark, tables_dir, "date_order_rules")
 
 
+@one_call
 def contractor_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contractor and winner-name warnings of kept contracts."""
     return _kept_rule_rows(spark, tables_dir, "contractor_rules")
 
 
+@one_call
 def rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per code: errors over all rows, warnings over kept rows only."""
     return st.code_counts(tagged(spark, tables_dir))
 
 
+@one_call
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept staged rows per status (null as ``Missing``), largest first."""
     c = staging(spark, tables_dir).contracts
@@ -304,12 +307,14 @@ def _distinct_values(raw: DataFrame, columns, keep_null: bool = False) -> DataFr
     return out.distinct()
 
 
+@one_call
 def clean_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw text values of five text columns with their cleaned form."""
     vals = _distinct_values(raw_snapshot(spark, tables_dir), ["description", "category", "status", "region", "province"])
     return vals.select("source_column", "raw", clean_text("raw").alias("cleaned"))
 
 
+@one_call
 def parse_number_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct amount texts with their parsed value and bad flag."""
     vals = _distinct_values(raw_snapshot(spark, tables_dir), ["abc", "awardAmount"])
@@ -317,6 +322,7 @@ def parse_number_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vals.select("source_column", "raw", p.value.alias("value"), p.bad.alias("bad"))
 
 
+@one_call
 def parse_integer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct year texts with their whole-number value and bad flag."""
     vals = raw_snapshot(spark, tables_dir).select(F.col("infraYear").alias("raw")).where(F.col("raw").isNotNull()).distinct()
@@ -324,6 +330,7 @@ def parse_integer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vals.select("raw", p.value.alias("value"), p.bad.alias("bad"))
 
 
+@one_call
 def parse_datetime_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct date and date-time texts with their parse result and flags."""
     cols = list(st.DATE_COLUMNS) + list(st.TIMESTAMP_COLUMNS)
@@ -335,6 +342,7 @@ def parse_datetime_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def parse_bool_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct boolean-like values (null included) with their three-valued parse."""
     vals = _distinct_values(raw_snapshot(spark, tables_dir), list(st.BOOL_COLUMNS), keep_null=True)
@@ -342,6 +350,7 @@ def parse_bool_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vals.select("source_column", "raw", p.value.alias("value"), p.bad.alias("bad"))
 
 
+@one_call
 def nested_json_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical JSON and element count of the three list columns, per latest-run row with an id."""
     raw = latest_raw(spark, tables_dir).where(clean_text("contractId").isNotNull())
@@ -356,6 +365,7 @@ def nested_json_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+@one_call
 def same_values_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (copy, original) value pairs of the copy columns and whether they agree."""
     raw = latest_raw(spark, tables_dir)
@@ -380,6 +390,7 @@ def _contractor_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_snapshot(spark, tables_dir).select("contractor").where(F.col("contractor").isNotNull()).distinct()
 
 
+@one_call
 def explode_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member of every distinct party string, before de-duplication."""
     vals = _contractor_values(spark, tables_dir)
@@ -392,6 +403,7 @@ def explode_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def dedupe_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member count, joint-venture and repeat flags of each distinct party string."""
     vals = _contractor_values(spark, tables_dir).withColumn("_all", parse_members("contractor"))
@@ -404,6 +416,7 @@ def dedupe_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def rebuild_winner_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt winner names of each distinct (party string, winner names) pair."""
     pairs = (
@@ -421,6 +434,7 @@ def rebuild_winner_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- curation jobs
 
 
+@one_call
 def curate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated contracts: region match, award metrics, delay flag and record hash."""
     c = curation(spark, tables_dir).contracts
@@ -431,18 +445,21 @@ def curate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def curated_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged members whose contract survives curation, with its region code."""
     m = curation(spark, tables_dir).members
     return m.select("contract_id", "member_position", "contractor_name", "contractor_source_id", "region_psgc_code")
 
 
+@one_call
 def curation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged contracts quarantined for progress outside 0..100."""
     q = curation(spark, tables_dir).quarantine
     return q.select("contract_id", "error_codes", "physical_accomplishment", "region_psgc_code")
 
 
+@one_call
 def delay_rate_by_region(spark: SparkSession, tables_dir: str, min_contracts: int = 30) -> DataFrame:
     """Count and delay rate of On-Going curated contracts per raw region label (null as ``Unknown``)."""
     from tessera.operators.analytics import delay_rate_by_region as rate
@@ -450,6 +467,7 @@ def delay_rate_by_region(spark: SparkSession, tables_dir: str, min_contracts: in
     return rate(curation(spark, tables_dir).contracts, min_contracts)
 
 
+@one_call
 def award_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Savings and award-to-approved-budget percentage of kept staged contracts."""
     c = staging(spark, tables_dir).contracts
@@ -457,12 +475,14 @@ def award_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.select("contract_id", cur.award_savings(abc, award).alias("award_savings_php"), cur.award_to_abc_pct(abc, award).alias("award_to_abc_pct"))
 
 
+@one_call
 def delay_flag(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Delay flag of kept staged contracts as of the snapshot date."""
     c = staging(spark, tables_dir).contracts
     return c.select("contract_id", cur.delay_flag(F.col("status"), F.col("expiry_date"), F.col("progress_pct"), as_of).alias("is_delayed"))
 
 
+@one_call
 def range_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each kept staged contract goes to the progress quarantine."""
     c = staging(spark, tables_dir).contracts
@@ -470,17 +490,20 @@ def range_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.select("contract_id", out.alias("quarantined"), F.when(out, F.lit(cur.PROGRESS_CODE)).alias("error_codes"))
 
 
+@one_call
 def gazetteer_level(spark: SparkSession, tables_dir: str, level: str = "Reg") -> DataFrame:
     """Gazetteer rows of one level with trimmed code and name, ordered by code."""
     return cur.gazetteer_level(read_table(spark, tables_dir, "psgc_gazetteer"), level).orderBy("psgc_code")
 
 
+@one_call
 def match_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match status of each distinct trimmed region label of the latest run."""
     labels = latest_raw(spark, tables_dir).select(clean_text("region").alias("region_label")).where(F.col("region_label").isNotNull()).distinct()
     return cur.match_labels(labels, regions(spark, tables_dir), aliases(spark, tables_dir))
 
 
+@one_call
 def enrich_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region code, name, match flag and warning of every kept staged contract."""
     staged = staging(spark, tables_dir).contracts
@@ -489,6 +512,7 @@ def enrich_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return e.select("contract_id", "region_psgc_code", "region_psgc_name", "region_matches_psgc", F.col("_region_warning").alias("region_warning"))
 
 
+@one_call
 def region_keys_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match keys of every distinct region label and gazetteer region name."""
     labels = raw_snapshot(spark, tables_dir).select(F.col("region").alias("text")).where(F.col("text").isNotNull())
@@ -497,12 +521,14 @@ def region_keys_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("text", F.explode(region_keys("text")).alias("key")).distinct()
 
 
+@one_call
 def region_match_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct staged region label: match result and contracts before the progress quarantine."""
     t = curation(spark, tables_dir).region_table
     return t.select("region_label", "psgc_code", "psgc_name", "match_status", "contracts")
 
 
+@one_call
 def member_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fate of each member of every latest-run row: kept, dropped (quarantined parent) or orphan."""
     t = tagged(spark, tables_dir)
@@ -514,21 +540,25 @@ def member_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.member_fates(members, staged_keys, quarantined_keys).select("contract_id", "position", "fate")
 
 
+@one_call
 def record_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record hash of every curated contract."""
     return curation(spark, tables_dir).contracts.select("contract_id", "record_hash")
 
 
+@one_call
 def merge_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged warnings merged with region warnings per curated contract."""
     return curation(spark, tables_dir).contracts.select("contract_id", "warning_codes")
 
 
+@one_call
 def contract_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing and unexpected column names of the raw snapshot against the 52-column contract."""
     return schema_problems(spark, raw_snapshot(spark, tables_dir))
 
 
+@one_call
 def latest_run_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of the latest run of each source."""
     return latest_raw(spark, tables_dir).select("source_name", "run_id", "contractId", "status")

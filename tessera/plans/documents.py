@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tessera.operators import analytics as an
 from tessera.operators import population as pop
 from tessera.operators.partitioning import spread
-from tessera.plans.contracts import aliases, curation, materialize, regions, shared_plan
+from tessera.plans.contracts import aliases, curation, materialize, regions
+from tessera.plans.frames import one_call, shared_plan
 from tessera.sources import cubes
 from tessera.sources.contracts import read_table
 
@@ -25,21 +26,25 @@ def pxweb_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     return shared_plan(spark, tables_dir, "pxweb", build)
 
 
+@one_call
 def pxweb_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled cells of every accepted PX-Web document."""
     return pxweb_decoded(spark, tables_dir).cells.select("doc_id", "cell", "dimension", "code", "label", "value")
 
 
+@one_call
 def pxweb_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PX-Web documents rejected whole, with the reason."""
     return pxweb_decoded(spark, tables_dir).rejected
 
 
+@one_call
 def cube_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells each PX-Web response holds against the cells its query selects."""
     return cubes.cube_completeness(read_table(spark, tables_dir, "pxweb_docs"))
 
 
+@one_call
 def build_region_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population per document and gazetteer region, matched by region code."""
     return pxweb_population(spark, tables_dir).population
@@ -54,6 +59,7 @@ def pxweb_population(spark: SparkSession, tables_dir: str) -> pop.PopulationResu
     return shared_plan(spark, tables_dir, "pxweb_population", build)
 
 
+@one_call
 def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage of each accepted PX-Web cube against the gazetteer regions."""
     return pop.population_coverage(pxweb_decoded(spark, tables_dir).cells, regions(spark, tables_dir), REGION_DIMENSION)
@@ -67,11 +73,13 @@ def jsonstat_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     return shared_plan(spark, tables_dir, "jsonstat", build)
 
 
+@one_call
 def jsonstat_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of every accepted JSON-stat document, one row per dimension."""
     return jsonstat_decoded(spark, tables_dir).cells.select("doc_id", "cell", "dimension", "code", "label", "value")
 
 
+@one_call
 def jsonstat_region_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population per JSON-stat document and region, matched by label."""
     cells = jsonstat_decoded(spark, tables_dir).cells
@@ -79,6 +87,7 @@ def jsonstat_region_population(spark: SparkSession, tables_dir: str) -> DataFram
     return result.population
 
 
+@one_call
 def chosen_population(spark: SparkSession, tables_dir: str, doc_id: int | None = None) -> DataFrame:
     """Region population of one PX-Web document: the given one, else the latest fetched one with rows."""
     population = pxweb_population(spark, tables_dir).population
@@ -92,17 +101,20 @@ def chosen_population(spark: SparkSession, tables_dir: str, doc_id: int | None =
     return population.where(F.col("doc_id") == F.lit(doc_id))
 
 
+@one_call
 def per_capita(spark: SparkSession, tables_dir: str, doc_id: int | None = None) -> DataFrame:
     """Contracts, ongoing and delayed per 100,000 people per region."""
     return an.per_capita(curation(spark, tables_dir).contracts, chosen_population(spark, tables_dir, doc_id))
 
 
+@one_call
 def region_extremes(spark: SparkSession, tables_dir: str, doc_id: int | None = None) -> DataFrame:
     """Highest and lowest delay rate and delayed-per-100k, regions without contracts apart."""
     # One row per region with population: bounded by the gazetteer, persisted for the three passes.
     return an.region_extremes(per_capita(spark, tables_dir, doc_id).persist(StorageLevel.MEMORY_AND_DISK))
 
 
+@one_call
 def analyze_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delay analysis as one metric table."""
     s = an.delay_summary(curation(spark, tables_dir).contracts)

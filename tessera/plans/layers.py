@@ -10,7 +10,8 @@ from tessera.operators import analytics as an
 from tessera.operators import curation as cur
 from tessera.operators import layers as ly
 from tessera.operators import loading as ld
-from tessera.plans.contracts import curation, shared_plan, staging, staging_context, tagged
+from tessera.plans.contracts import curation, latest_run_id, staging, staging_context, tagged
+from tessera.plans.frames import one_call, shared_plan
 from tessera.sources import files as fs
 from tessera.sources.contracts import SOURCE_COLUMNS, read_table
 from tessera.functions.text import clean_text
@@ -29,11 +30,13 @@ def _run_stamp(spark: SparkSession, tables_dir: str):
     return ctx.resolved_run_id(), ctx.staged_at
 
 
+@one_call
 def load_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadable flag and load rule codes of every curated row."""
     return _checked(spark, tables_dir).select("contract_id", "loadable", "error_codes")
 
 
+@one_call
 def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated rows that break a load rule, codes in rule order."""
     return _checked(spark, tables_dir).where(~F.col("loadable")).select("contract_id", "error_codes", "project_cost", "status_name")
@@ -48,11 +51,13 @@ def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_plan(spark, tables_dir, "upserted", build)
 
 
+@one_call
 def hash_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next target snapshot with an outcome per key."""
     return _upserted(spark, tables_dir).select("contract_id", "record_hash", "pipeline_run_id", "loaded_at_utc", "outcome")
 
 
+@one_call
 def load_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load rules, then the upsert of loadable rows; writes the next snapshot and the quarantine."""
     nxt = _upserted(spark, tables_dir)
@@ -64,6 +69,7 @@ def load_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("contract_id", "project_cost", "status_name", "is_delayed", "record_hash", "outcome")
 
 
+@one_call
 def target_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadable keys missing from the target or with another hash; extra target keys as warnings."""
     loadable = _checked(spark, tables_dir).where(F.col("loadable"))
@@ -79,6 +85,7 @@ def _partitions_root(spark: SparkSession, tables_dir: str) -> str:
     return shared_plan(spark, tables_dir, "partitions_root", build)
 
 
+@one_call
 def partition_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write curated contracts by start year and month; rows per partition."""
     root = _partitions_root(spark, tables_dir)
@@ -90,6 +97,7 @@ def _busiest_slice(spark: SparkSession, root: str):
     return m.orderBy(F.desc("rows"), F.desc("start_year"), F.desc("start_month")).select("start_year", "start_month").first()
 
 
+@one_call
 def partition_slice(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
     """One year-month slice of the partitioned contracts (the largest one when none is given)."""
     root = _partitions_root(spark, tables_dir)
@@ -99,6 +107,7 @@ def partition_slice(spark: SparkSession, tables_dir: str, year: int | None = Non
     return ly.partition_slice(spark, root, year, month).select("contract_id", "start_date", "status_name", "project_cost")
 
 
+@one_call
 def load_partition_slice(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
     """Load one slice into the target and return its audit row."""
     root = _partitions_root(spark, tables_dir)
@@ -113,14 +122,18 @@ def load_partition_slice(spark: SparkSession, tables_dir: str, year: int | None
     return row.drop("loaded_at_utc")
 
 
+@one_call
 def layer_publish(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
-    """Publish the staging tables with a manifest written last."""
+    """Publish the staging tables of the latest run with a manifest written last; a finished run is left alone."""
+    root = ly.run_folder(spark, tables_dir, "staging", latest_run_id(spark, tables_dir))
+    if not rebuild and (finished := ly.finished_tables(spark, root)) is not None:
+        return finished
     result = staging(spark, tables_dir)
-    root = ly.new_folder(spark, "staging")
     tables = {"contracts": result.contracts, "members": result.members, "quarantine": result.quarantine}
     return ly.publish_tables(spark, tables, root, rebuild)
 
 
+@one_call
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row accounting from raw through staged, curated and partitioned layers."""
     t = tagged(spark, tables_dir)
@@ -143,6 +156,7 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "check_name string, status string, expected long, actual long")
 
 
+@one_call
 def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of seven curated-table invariants, each recomputed from its rule."""
     c = curation(spark, tables_dir).contracts
@@ -170,16 +184,16 @@ def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("s.check_name", "s.violations", F.when(F.col("s.violations") == 0, "PASS").otherwise("FAIL").alias("status"))
 
 
+@one_call
 def snapshot_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify each contract id across the two latest raw runs: new, changed, unchanged, gone, ambiguous."""
     raw = read_table(spark, tables_dir, "contract_snapshot").withColumn("_id", clean_text("contractId")).where(F.col("_id").isNotNull())
     runs = raw.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()
     later = runs[0]["run_id"]
     earlier = runs[1]["run_id"] if len(runs) > 1 else None
-    row_hash = F.xxhash64(*[F.col(c) for c in SOURCE_COLUMNS])
+    row_hash = F.sha2(F.to_json(F.struct(*SOURCE_COLUMNS), {"ignoreNullFields": "false"}), 256)  # tells which columns are null
     per_run = raw.where(F.col("run_id").isin([r for r in (later, earlier) if r])).groupBy("_id", "run_id").agg(
-        F.countDistinct(row_hash).alias("versions"), F.min(row_hash).alias("h"),
-        F.min(F.struct(*[F.col(c) for c in SOURCE_COLUMNS])).alias("row"),
+        F.countDistinct(row_hash).alias("versions"), F.min(row_hash).alias("row"),
     )
     a = per_run.where(F.col("run_id") == later).select("_id", F.col("versions").alias("va"), F.col("row").alias("ra"))
     b = per_run.where(F.col("run_id") == F.lit(earlier)).select("_id", F.col("versions").alias("vb"), F.col("row").alias("rb"))
@@ -188,25 +202,26 @@ def snapshot_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when((F.col("va") > 1) | (F.col("vb") > 1), "ambiguous")
         .when(F.col("vb").isNull(), "new")
         .when(F.col("va").isNull(), "gone")
-        .when(F.col("ra").eqNullSafe(F.col("rb")), "unchanged")
+        .when(F.col("ra") == F.col("rb"), "unchanged")
         .otherwise("changed")
     )
     return j.select(F.col("_id").alias("contract_id"), change.alias("change"))
 
 
+@one_call
 def format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write curated contracts in four formats, read each back whole and filtered, report rows and bytes."""
     curated = curation(spark, tables_dir).contracts
     schema = curated.schema
     root = ly.new_folder(spark, "formats")
     writers = {
-        "csv": lambda df, p: df.write.option("header", "true").csv(p),
+        "csv": lambda df, p: df.write.options(header="true", escape='"').csv(p),
         "jsonl": lambda df, p: df.write.json(p),
         "parquet_snappy": lambda df, p: df.write.option("compression", "snappy").parquet(p),
         "parquet_zstd": lambda df, p: df.write.option("compression", "zstd").parquet(p),
     }
     readers = {
-        "csv": lambda p: spark.read.schema(schema).option("header", "true").csv(p),
+        "csv": lambda p: spark.read.schema(schema).options(header="true", escape='"', multiLine="true").csv(p),
         "jsonl": lambda p: spark.read.schema(schema).json(p),
         "parquet_snappy": lambda p: spark.read.schema(schema).parquet(p),
         "parquet_zstd": lambda p: spark.read.schema(schema).parquet(p),
@@ -225,6 +240,7 @@ def format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "format string, rows_full long, rows_filtered long, bytes long")
 
 
+@one_call
 def export_data_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the repeatable sample as CSV and Parquet, the region population as CSV, and a checksum manifest."""
     from tessera.plans.documents import chosen_population
@@ -239,16 +255,19 @@ def export_data_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sample_parquet").select("contract_id", "status_name", "project_cost", "is_delayed").orderBy("contract_id")
 
 
+@one_call
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte count and SHA-256 of every landed payload."""
     return fs.file_manifest(read_table(spark, tables_dir, "landed_files"))
 
 
+@one_call
 def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest entries checked against the landed files."""
     return fs.verify_manifest(read_table(spark, tables_dir, "file_manifest"), read_table(spark, tables_dir, "landed_files"))
 
 
+@one_call
 def ingest_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admit checksum-verified payloads to an append-only raw table; outcome per payload."""
     root = ly.new_folder(spark, "raw_layer")
@@ -258,6 +277,7 @@ def ingest_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("file_id", "source_name", "run_id", "sha256", "bytes", "outcome")
 
 
+@one_call
 def validate_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every layer check as PASS, FAIL, WARN or SKIP rows, followed by one total row per status.
 

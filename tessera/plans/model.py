@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import model as md
-from tessera.plans.contracts import curation, materialize, shared_plan
+from tessera.plans.contracts import curation, materialize
+from tessera.plans.frames import one_call, shared_plan
 
 # Boosting rounds of the named queries. ``train_delay_model`` defaults to 200; the named
 # queries use fewer so the full grid search with cross-validation stays quick.
@@ -28,16 +29,19 @@ def _trained(spark: SparkSession, tables_dir: str):
     return shared_plan(spark, tables_dir, "delay_model", lambda: md.train_delay_model(_split(spark, tables_dir), max_iter=QUERY_ROUNDS))
 
 
+@one_call
 def delay_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leakage-free model features of On-Going curated contracts."""
     return _features(spark, tables_dir)
 
 
+@one_call
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 80/20 split per class."""
     return _split(spark, tables_dir).select("contract_id", "label", "split")
 
 
+@one_call
 def capped_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capped category and region levels per contract."""
     enc = md.capped_one_hot(_split(spark, tables_dir))
@@ -52,6 +56,7 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame | None:
     return md.score_rows(trained.model, _split(spark, tables_dir))
 
 
+@one_call
 def delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of the tuned model (empty when skipped), with the chosen parameters."""
     trained = _trained(spark, tables_dir)
@@ -64,6 +69,7 @@ def delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@one_call
 def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ROC AUC, balanced accuracy, positive rate and AUC band."""
     scored = _scored(spark, tables_dir)
@@ -72,6 +78,7 @@ def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.model_metrics(scored)
 
 
+@one_call
 def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test AUC drop per shuffled input feature, ranked; the top three flagged."""
     trained = _trained(spark, tables_dir)

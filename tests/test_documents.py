@@ -58,7 +58,7 @@ def test_jsonstat_decode(spark):
     assert cells[(1, 1, "Year")] == ("2020", "2020", 2.0)
     assert cells[(1, 2, "Geo")] == ("B", "..Beta", None)
     assert cells[(1, 3, "Geo")][2] is None
-    assert cells[(2, 3, "Year")][2] == 9.0 and cells[(2, 0, "Year")][2] is None
+    assert cells[(2, 3, "Year")][2] == 9.0 and (2, 0, "Year") not in cells
 
 
 def test_page_discovery_and_totals(spark):

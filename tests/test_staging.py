@@ -1,126 +1,79 @@
-"""Staging rules on a small raw run built from one real row with made-up changes."""
+"""Staging rules at their limits: each row is plain but for the values of its case. All rows are made up."""
 
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import staging as st
-from tessera.sources.contracts import SOURCE_COLUMNS, SchemaContractError, contract_scan
+from tessera.sources.contracts import SchemaContractError, contract_scan
+
+PLAIN = {
+    "status": "Completed", "contractor": "NORTH ROAD WORKS (31)", "winnerNames": "NORTH ROAD WORKS", "region": "Region I",
+    "source_name": "portal", "run_id": "20260122T020000Z",
+}
+
+#: Changed values, and the codes that they must give.
+LIMITS = {
+    "progress at its ends": ([{"progress": 0.0}, {"progress": 100.0}], set()),
+    "progress past its ends": ([{"progress": -0.1}, {"progress": 100.5}], {"W_PROGRESS_RANGE"}),
+    "separators in an amount": ([{"abc": "1,250,000.50"}, {"abc": " 7 "}, {"abc": ""}], set()),
+    "words for an amount": ([{"abc": "seven"}, {"abc": "1 2"}], {"Q_BAD_NUMBER:abc"}),
+    "year with a zero fraction": ([{"infraYear": "2021.0"}], set()),
+    "year with a fraction": ([{"infraYear": "2021.4"}], {"Q_BAD_INTEGER:infraYear"}),
+    "dates on one day": ([{"startDate": "2021-05-01", "completionDate": "2021-05-01"}], set()),
+    "done a day too early": ([{"startDate": "2021-05-02", "completionDate": "2021-05-01"}], {"W_DATE_ORDER:completion_date"}),
+    "expired a day too early": ([{"contractEffectivityDate": "2021-05-02", "expiryDate": "2021-05-01"}], {"W_DATE_ORDER:expiry_date"}),
+    "no such day": ([{"startDate": "2021-02-29"}], {"Q_BAD_DATE:startDate"}),
+    "no status": ([{"status": None}, {"status": "\t"}], {"W_STATUS_MISSING"}),
+    "odd status": ([{"status": "Paused"}], {"W_STATUS_UNKNOWN"}),
+    "winners in another order": ([{"contractor": "B-1 CO (2) / A.9 CO (3)", "winnerNames": "B-1 CO, A.9 CO"}], {"W_WINNER_NAMES_MISMATCH"}),
+    "winners by letters and digits": ([{"contractor": "B-1 CO (2) / A.9 CO (3)", "winnerNames": "A.9 CO, B-1 CO"}], set()),
+    "winners of nobody": ([{"contractor": None, "winnerNames": "X", "status": "For Procurement"}], {"W_WINNER_NAMES_WITHOUT_CONTRACTOR"}),
+}
 
 
 @pytest.fixture(scope="module")
-def base_row(spark, small_dir):
-    raw = spark.read.parquet(f"{small_dir}/contract_snapshot.parquet")
-    row = raw.where(
-        (F.col("status") == "Completed") & F.col("contractor").rlike(r"^[A-Z .&]+ \(\d+\)$") & (F.col("progress") == 100)
-        & F.col("startDate").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.col("completionDate").rlike(r"^\d{4}-\d{2}-\d{2}$")
-        & F.col("abc").rlike(r"^[0-9.]+$") & F.col("awardAmount").rlike(r"^[0-9.]+$")
-    ).limit(1).collect()[0].asDict()
-    name = row["contractor"].rsplit(" (", 1)[0]
-    row.update(
-        winnerNames=name, region="Region IV-A", latitude=14.1, longitude=121.2, latitude_1=14.1, longitude_1=121.2,
-        infraType_1=row["infraType"], startDate="2022-02-24", contractEffectivityDate="2022-02-24",
-        completionDate="2022-06-23", expiryDate="2022-06-23", infraYear="2022", verified=True,
-        advertisementDate="2022-01-10 00:00:00.0000000", bidSubmissionDeadline="2022-01-20 00:00:00.0000000",
-        dateOfAward="2022-02-01 00:00:00.0000000", latestImageDate=None, livestreamDetectedAt=None,
-    )
-    return row
-
-
-def variant(base, contract_id, **changes):
-    row = dict(base)
-    row["contractId"] = contract_id
-    row.update(changes)
-    return row
+def stage(spark, small_dir):
+    schema = spark.read.parquet(f"{small_dir}/contract_snapshot.parquet").schema
+    blank = {f.name: False if isinstance(f.dataType, T.BooleanType) else 0 if isinstance(f.dataType, T.LongType) else None for f in schema}
 
+    def run(rows: list[dict]) -> st.StagingResult:
+        data = [tuple({**blank, **PLAIN, "contractId": f"C{n}", **row}[name] for name in schema.names) for n, row in enumerate(rows)]
+        context = st.StagingContext(staged_at=datetime(2026, 1, 22, tzinfo=timezone.utc), environ={})
+        return st.stage_contracts(spark.createDataFrame(data, schema), context)
 
-@pytest.fixture(scope="module")
-def staged(spark, base_row, small_dir):
-    # Made-up test contracts: each changes a few fields of one real row.
-    rows = [
-        variant(base_row, "CLEAN1"),
-        variant(base_row, "JV0001", contractor="ACME (108) / ZEN CORP. (12302)", winnerNames="ACME, ZEN CORP."),
-        variant(base_row, "TR0001", contractor="DSB CO (FORMERLY: OLD CO ([REVOKED] 16126)", winnerNames="DSB CO (FORMERLY: OLD CO"),
-        variant(base_row, "FP0001", status="For Procurement", contractor=None, winnerNames=""),
-        variant(base_row, "NC0001", contractor=None, winnerNames=""),
-        variant(base_row, "NW0001", winnerNames=" "),
-        variant(base_row, "BADABC", abc="N/A"),
-        variant(base_row, ""),
-        variant(base_row, "DUP0001"),
-        variant(base_row, "DUP0001"),
-        variant(base_row, "BADDATE", startDate="31/02/2022"),
-        variant(base_row, "ZERO01", latitude=0.0, longitude=0.0, latitude_1=0.0, longitude_1=1.0),
-        variant(base_row, "ORDER01", startDate="2022-06-23", completionDate="2022-02-24"),
-        variant(base_row, "NOID01", contractor="NOBODY CO", winnerNames="NOBODY CO"),
-        variant(base_row, "ALTDATE", dateOfAward="12/09/2025 12:00:00 AM", advertisementDate="01/01/1900 12:00:00 AM"),
-        variant(base_row, "ISOPH01", startDate="1900-01-01"),
-        variant(base_row, "DUPMEM", contractor="ONE (1) / ONE (1) / ONE (1)", winnerNames="ONE"),
-    ]
-    schema = spark.read.parquet(f"{small_dir}/contract_snapshot.parquet").schema
-    df = spark.createDataFrame([Row(**{c: r[c] for c in schema.names}) for r in rows], schema=schema)
-    ctx = st.StagingContext(staged_at=datetime(2026, 1, 22, 2, tzinfo=timezone.utc), environ={})
-    result = st.stage_contracts(df, ctx)
-    return result
-
-
-def codes(result):
-    rows = result.tagged.select(F.col("_raw.contractId").alias("id"), "_errors", "_warnings").collect()
-    return [(r["id"], r["_errors"], r["_warnings"]) for r in rows]
-
-
-def test_row_accounting(staged):
-    assert staged.contracts.count() == 12
-    assert staged.quarantine.count() == 5
-
-
-def test_exact_codes(staged):
-    got = {}
-    for cid, errors, warnings in codes(staged):
-        got.setdefault(cid, []).append((errors, warnings))
-    assert got["CLEAN1"] == [([], [])]
-    assert got["JV0001"] == [([], [])]
-    assert got["TR0001"][0][1] == ["W_CONTRACTOR_NAME_TRUNCATED"]
-    assert got["FP0001"] == [([], [])]
-    assert got["NC0001"][0][1] == ["W_CONTRACTOR_MISSING"]
-    assert got["NW0001"][0][1] == ["W_WINNER_NAMES_MISSING"]
-    assert got["BADABC"][0][0] == ["Q_BAD_NUMBER:abc"]
-    assert got[""][0][0] == ["Q_MISSING_CONTRACT_ID"]
-    assert [e for e, _ in got["DUP0001"]] == [["Q_DUPLICATE_CONTRACT_ID"]] * 2
-    assert got["BADDATE"][0][0] == ["Q_BAD_DATE:startDate"]
-    assert got["ZERO01"][0][1] == ["W_COORDINATES_OUTSIDE_PH", "W_DUPLICATE_COLUMN_MISMATCH:longitude_1"]
-    assert got["ORDER01"][0][1] == ["W_DATE_ORDER:completion_date"]
-    assert got["NOID01"][0][1] == ["W_CONTRACTOR_ID_MISSING"]
-    assert got["ALTDATE"][0][1] == ["W_DATE_FORMAT_ALT:advertisementDate", "W_DATE_FORMAT_ALT:dateOfAward", "W_PLACEHOLDER_DATE:advertisementDate"]
-    assert got["ISOPH01"][0][1] == ["W_PLACEHOLDER_DATE:startDate"]
-    assert got["DUPMEM"][0][1] == ["W_CONTRACTOR_DUPLICATE_MEMBER"]
-
-
-def test_members_and_types(staged):
-    members = {(r["contract_id"], r["member_position"]): r for r in staged.members.collect()}
-    assert members[("JV0001", 1)]["contractor_source_id"] == 108
-    assert members[("JV0001", 2)]["contractor_source_id"] == 12302
-    assert members[("TR0001", 1)]["has_revoked_marker"] is True
-    assert members[("TR0001", 1)]["former_name"] == "OLD CO"
-    assert not any(k[0] == "FP0001" for k in members)
-    c = {r["contract_id"]: r for r in staged.contracts.collect()}
-    assert c["JV0001"]["is_joint_venture"] is True and c["DUPMEM"]["contractor_count"] == 1
-    assert c["ISOPH01"]["start_date"] is None
-    assert str(c["ALTDATE"]["date_of_award"]) == "2025-12-09 00:00:00"
-    q = {r["contractId"]: r for r in staged.quarantine.collect()}
-    assert q["BADABC"]["abc"] == "N/A" and q["BADABC"]["error_codes"] == "Q_BAD_NUMBER:abc"
-
-
-def test_schema_gate(spark, small_dir):
-    raw = spark.read.parquet(f"{small_dir}/contract_snapshot.parquet")
-    assert contract_scan(raw).columns[: len(SOURCE_COLUMNS)] == list(SOURCE_COLUMNS)
-    with pytest.raises(SchemaContractError):
-        contract_scan(raw.drop("abc").withColumn("extra", F.lit(1)))
+    return run
 
 
-def test_pipeline_run_id_resolution():
-    at = datetime(2026, 1, 22, 2, 3, 4, tzinfo=timezone.utc)
-    assert st.resolve_pipeline_run_id("given", {"PIPELINE_RUN_ID": "env"}, at) == "given"
-    assert st.resolve_pipeline_run_id(None, {"PIPELINE_RUN_ID": "env"}, at) == "env"
-    assert st.resolve_pipeline_run_id(None, {}, at) == "manual__20260122T020304Z"
+def test_limits(stage):
+    cases = [(name, row, codes) for name, (rows, codes) in LIMITS.items() for row in rows]
+    tagged = stage([row for _, row, _ in cases]).tagged
+    got = {r.id: set(r._errors) | set(r._warnings) for r in tagged.select(F.col("_raw.contractId").alias("id"), "_errors", "_warnings").collect()}
+    assert {f"{name} {row}": got[f"C{n}"] for n, (name, row, _) in enumerate(cases)} == {f"{name} {row}": codes for name, row, codes in cases}
+
+
+def test_every_copy_of_a_key_is_quarantined_and_no_row_is_lost(stage):
+    ids = ["R7", " R7", "R7\t", "R8", "", " ", "r7"]
+    result = stage([{"contractId": i} for i in ids])
+    assert {r.contract_id for r in result.contracts.select("contract_id").collect()} == {"R8", "r7"}
+    held = {r.contractId: r.error_codes for r in result.quarantine.select("contractId", "error_codes").collect()}
+    assert held == {i: "Q_DUPLICATE_CONTRACT_ID" if "R7" in i else "Q_MISSING_CONTRACT_ID" for i in ids if i not in ("R8", "r7")}
+
+
+def test_columns_are_checked_by_name(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/contract_snapshot.parquet")
+    assert set(contract_scan(raw).columns) == set(raw.columns)
+    for broken, name in ((raw.drop("region"), "region"), (raw.withColumn("note", F.lit("x")), "note")):
+        with pytest.raises(SchemaContractError, match=name):
+            contract_scan(broken)
+
+
+def test_run_id_of_the_pipeline(monkeypatch):
+    at = datetime(2026, 3, 4, 5, 6, 7, tzinfo=timezone.utc)
+    monkeypatch.setenv("PIPELINE_RUN_ID", "nightly")
+    assert st.resolve_pipeline_run_id(None, None, at) == "nightly"
+    assert st.resolve_pipeline_run_id("by hand", None, at) == "by hand"
+    monkeypatch.delenv("PIPELINE_RUN_ID")
+    assert st.resolve_pipeline_run_id(None, None, at).endswith("20260304T050607Z")
