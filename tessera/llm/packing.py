@@ -12,6 +12,7 @@ their outcome, a short list of rank ranges, is joined to the pieces in parallel.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -23,38 +24,56 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import with_total_before, written
 
-#: Distinct words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 400_000
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+#: Distinct words, and stems, whose ids a worker remembers before it starts afresh.
+KNOWN_WORDS = 500_000
+#: Marks that may end a word; after an ASCII letter or digit they are tokens of their own.
+_MARKS = b".,;:!?*%&$#|"
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 class WordIds:
-    """Ids of texts under a tokenizer that never joins text across white space, as little-endian bytes.
+    """Ids of texts as little-endian bytes, for a tokenizer of lower-case words.
 
-    Such a tokenizer gives each run of other characters the same ids everywhere, so they
-    are computed once per distinct run.
+    Such a tokenizer never joins text across white space, nor a letter with a mark, and drops
+    case. So ids are computed once for each distinct stem: a word without its closing marks.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
-        self.known: dict[bytes, bytes] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
+
+    @staticmethod
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        """Stem and closing marks of a word; all of it is the stem where they can't be told apart."""
+        stem = word.rstrip(_MARKS)
+        if not stem[-1:].isalnum():
+            stem = word
+        # A special token's name, as in <|name|>, keeps its case.
+        return stem if b"<" in stem else stem.translate(_LOWER), word[len(stem) :]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        for known in (self.words, self.stems):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
         split = [text.encode().split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        parts = {word: self.parts(word) for word in set().union(*split) - self.words.keys()}
+        new = list({part for both in parts.values() for part in both} - self.stems.keys())
+        for stem, found in zip(new, self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)):
+            self.stems[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for word, (stem, marks) in parts.items():
+            self.words[word] = self.stems[stem] + self.stems[marks]
         for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(self.words.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The encoder of this Python worker, which serves many tasks."""
+    return WordIds(path)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
@@ -64,7 +83,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_i
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(tokenizer)
+        encoder = word_ids(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -72,6 +72,18 @@ def test_packing_round_trip(spark, docs, no_docs):
     assert packing.pack(no_docs, path).count() == 0
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    whole, by_word = Tokenizer.from_file(path), packing.WordIds(path)
+    rng = random.Random(6)
+    bits = ["a", "Word", "É", "E\u0301", "7", "'s", "'S", ".", ",,", "|", "…", "<|endoftext|>", "<|ENDOFTEXT|>", "|>", "<", " ", "\n", "\u00a0", "\x1c", "Σ", "ß", "!", "'"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(4000)]
+    for text, ids in zip(texts, by_word.encode(texts)):
+        assert memoryview(ids).cast("I").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_shards(docs, no_docs):
     placed = sharding.shard_documents(docs, 4).toPandas()
     assert len(placed) == docs.count()
