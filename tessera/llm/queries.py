@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import fit_languages, language_of
@@ -16,8 +16,10 @@ from tessera.llm.sharding import shard_documents
 from tessera.llm.substrings import remove_repeated_passages
 from tessera.llm.suffixes import remove_repeated_bytes
 
-#: One document in four, by a checksum of its id, is kept from the language model for tests.
-HELD_OUT = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2
+
+def held_out() -> Column:
+    """One document in four, by a checksum of its id, is kept from the language model for tests."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of each document, from a model fitted without the held-out ones."""
     docs = documents(spark, tables_dir)
-    model = fit_languages(docs.where(~HELD_OUT))
-    return docs.select("doc_id", HELD_OUT.alias("held_out"), language_of(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
+    model = fit_languages(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), language_of(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

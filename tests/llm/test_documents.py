@@ -2,6 +2,9 @@
 
 import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -185,3 +188,8 @@ def test_attachments():
     text = "".join(formatter.pieces)
     assert formatter.attachments == [{"type": "image", "uri": "img:1", "position": text.index("<|image|>"), "tokens": 512}]
     assert chat.read_turns(text) == [("user", "see <|end|> it")]
+
+
+def test_the_pipeline_imports_without_a_session():
+    root = Path(__file__).resolve().parents[2]
+    subprocess.run([sys.executable, "-c", "import corpus_pipeline"], cwd=root, check=True)
