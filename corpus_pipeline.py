@@ -9,14 +9,14 @@ from tessera.llm.language import UNDETERMINED, fit_languages, language_of
 from tessera.llm.mixing import mix_documents
 from tessera.llm.near_copies import group_near_copies
 from tessera.llm.packing import pack
-from tessera.llm.queries import HELD_OUT, documents, tokenizer_path
+from tessera.llm.queries import documents, held_out, tokenizer_path
 from tessera.llm.substrings import remove_repeated_passages
 from tessera.llm.tables import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be found, as they have no letters."""
-    model = fit_languages(docs.where(~HELD_OUT))
+    model = fit_languages(docs.where(~held_out()))
     judged = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found"))
     return judged.where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")
 
