@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import small_batches
+
 #: Families of common language codes. Any other label is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
@@ -91,6 +93,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel
     Rows without a label or without letters are left out. Rows are picked by a hash of
     doc_id, so reruns fit the same model. With no usable row the model knows no language.
     """
+    small_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:

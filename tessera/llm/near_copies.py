@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import written
+from tessera.llm.tables import small_batches, written
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -166,6 +166,7 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = M
     def print_of(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t.as_py() or "", shingle) for t in texts], np.uint64).view(np.int64))
 
+    small_batches(docs.sparkSession)
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), print_of("text").alias("print")), "prints")
     prints = written(rows.groupBy("print").agg(F.min("doc_id").alias("id")), "distinct-prints")
     groups = prints.join(components(link_prints(prints, max_bits)), "id", "left")

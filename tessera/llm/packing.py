@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import with_total_before, written
+from tessera.llm.tables import small_batches, with_total_before, written
 
-#: Distinct words, and stems, whose ids a worker remembers before it starts afresh.
+#: Distinct words whose ids a worker remembers before it starts afresh.
 KNOWN_WORDS = 500_000
 #: Marks that may end a word; after an ASCII letter or digit they are tokens of their own.
 _MARKS = b".,;:!?*%&$#|"
@@ -43,31 +43,35 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def parts(word: bytes) -> tuple[bytes, bytes]:
-        """Stem and closing marks of a word; all of it is the stem where they can't be told apart."""
-        stem = word.rstrip(_MARKS)
-        if not stem[-1:].isalnum():
-            stem = word
-        # A special token's name, as in <|name|>, keeps its case.
-        return stem if b"<" in stem else stem.translate(_LOWER), word[len(stem) :]
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the ids of ``words``."""
+        stems, marked = set(), []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                marks = word[len(stem) :]
+                stems.update((stem, marks))
+                marked.append((word, stem, marks))
+            else:
+                stems.add(word)
+        new = list(stems - self.known.keys())
+        for stem, found in zip(new, self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)):
+            ids = found.ids
+            self.known[stem] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, stem, marks in marked:
+            self.known[word] = self.known[stem] + self.known[marks]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for known in (self.words, self.stems):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-        split = [text.encode().split() for text in texts]
-        parts = {word: self.parts(word) for word in set().union(*split) - self.words.keys()}
-        new = list({part for both in parts.values() for part in both} - self.stems.keys())
-        for stem, found in zip(new, self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)):
-            self.stems[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        for word, (stem, marks) in parts.items():
-            self.words[word] = self.stems[stem] + self.stems[marks]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        data = [text.encode() for text in texts]
+        # A special token's name, as in <|name|>, keeps its case.
+        split = [(d if b"<|" in d else d.translate(_LOWER)).split() for d in data]
+        self.learn(set().union(*split) - self.known.keys())
         for words in split:
-            yield b"".join(map(self.words.__getitem__, words))
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -100,6 +104,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_i
                     columns.append(pa.array([memoryview(o[5]).cast("I").tolist() for o in out], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
+    small_batches(docs.sparkSession)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
 
