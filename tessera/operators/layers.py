@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.loading import LOAD_COLUMNS, hash_upsert, load_constraints
+from tessera.operators.loading import LOAD_COLUMNS, hash_upsert, load_constraints, upsert_counts
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 AUDIT_MESSAGE_LIMIT = 2000
@@ -82,7 +82,7 @@ def content_digest(df: DataFrame, columns=None) -> DataFrame:
 def finished_tables(spark: SparkSession, root: str) -> DataFrame | None:
     """The recorded tables of a layer that was published before, as ``unchanged``; None if it was not."""
     manifest = _read_if_exists(spark, f"{root}/manifest")
-    return None if manifest is None else manifest.select("table_name", "rows", F.lit("unchanged").alias("status"))
+    return None if manifest is None or manifest.isEmpty() else manifest.select("table_name", "rows", F.lit("unchanged").alias("status"))
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, rebuild: bool = False) -> DataFrame:
@@ -94,6 +94,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     if not rebuild and (finished := finished_tables(spark, root)) is not None:
         return finished
     manifest_path = f"{root}/manifest"
+    # An empty manifest: a rebuild that breaks off leaves an unfinished layer, not a mixed one.
+    spark.createDataFrame([], "table_name string, rows long, status string").write.mode("overwrite").parquet(manifest_path)
     rows = []
     for name, df in tables.items():
         path = f"{root}/{name}"
@@ -133,87 +135,78 @@ def partition_counts(curated: DataFrame) -> DataFrame:
     return with_start_partition(curated).groupBy("start_year", "start_month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_partitions(spark: SparkSession, curated: DataFrame, root: str, rebuild: bool = False) -> DataFrame:
-    """Write curated rows partitioned by start year and month, ordered by key within each file.
+def write_partitions(spark: SparkSession, curated: DataFrame, home: str) -> str:
+    """Write curated rows by start year and month, ordered by key, and return their folder.
 
-    Null dates go to Spark's default partition folder. A per-partition row manifest is
-    written last; when the input digest equals the recorded one, nothing is rewritten.
+    The folder below ``home`` is named for the digest of the rows: equal input is written
+    once, and new input never overwrites what others read. A large month is split over
+    tasks; null dates go to Spark's default partition. File checksums are recorded, and rows
+    per partition last, which marks the folder as finished.
     """
     digest = content_digest(curated.select("contract_id", "record_hash")).first()
-    manifest_path = f"{root}/manifest"
-    previous = _read_if_exists(spark, manifest_path)
-    if previous is not None and not rebuild:
-        recorded = previous.select("input_digest", "input_rows").first()
-        if recorded and recorded["input_digest"] == digest["digest"] and recorded["input_rows"] == digest["rows"]:
-            return previous.select("start_year", "start_month", "rows")
-    parts = with_start_partition(curated)
-    (
-        parts.repartition("start_year", "start_month")
-        .sortWithinPartitions("start_year", "start_month", "contract_id")
-        .write.mode("overwrite")
-        .partitionBy("start_year", "start_month")
-        .parquet(f"{root}/data")
-    )
-    written = spark.read.parquet(f"{root}/data")
-    counts = written.groupBy("start_year", "start_month").agg(F.count(F.lit(1)).alias("rows"))
+    root = f"{home}/{digest['rows']}-{digest['digest']}"
+    if _read_if_exists(spark, f"{root}/manifest") is not None:
+        return root
+    order = ("start_year", "start_month", "contract_id")
+    parts = with_start_partition(curated).repartitionByRange(*order).sortWithinPartitions(*order)
+    parts.write.mode("overwrite").partitionBy("start_year", "start_month").parquet(f"{root}/data")
+    file_checksums(spark, f"{root}/data").write.mode("overwrite").parquet(f"{root}/files")
+    counts = spark.read.parquet(f"{root}/data").groupBy("start_year", "start_month").agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows")).first()[0] or 0
     if total != digest["rows"]:
         raise ChecksumError(f"partitions hold {total} rows, input had {digest['rows']}")
-    manifest = counts.withColumns({"input_digest": F.lit(digest["digest"]), "input_rows": F.lit(digest["rows"])})
-    manifest.write.mode("overwrite").parquet(manifest_path)
-    return spark.read.parquet(manifest_path).select("start_year", "start_month", "rows")
+    counts.write.mode("overwrite").parquet(f"{root}/manifest")
+    return root
 
 
 def partition_slice(spark: SparkSession, root: str, year: int, month: int | None = None) -> DataFrame:
-    """Rows of one start year, or one year and month, after checking the slice's row counts.
+    """Rows of one start year, or one year and month, after checking the slice's files.
 
-    The filter is on partition columns, so only that slice's folders are listed and read.
-    An absent slice or a count differing from the manifest is an error. The partition
-    columns are not returned.
+    The filter is on partition columns, so only that slice's folders are read. An absent
+    slice is an error, and so is a file that was changed, added or lost since it was written.
+    The partition columns are not returned.
     """
-    manifest = spark.read.parquet(f"{root}/manifest")
-    data = spark.read.parquet(f"{root}/data")
-    cond = F.col("start_year") == year
+    inside, cond = f"/data/start_year={year}/", F.col("start_year") == year
     if month is not None:
-        cond = cond & (F.col("start_month") == month)
-    expected = manifest.where(cond).agg(F.sum("rows")).first()[0]
-    if not expected:
+        inside, cond = f"{inside}start_month={month}/", cond & (F.col("start_month") == month)
+    recorded = spark.read.parquet(f"{root}/files").where(F.col("path").contains(inside)).select("path", "sha256")
+    if recorded.isEmpty():
         raise SliceNotFoundError(f"no partition for year {year}" + (f" month {month}" if month else ""))
-    sliced = data.where(cond)
-    actual = sliced.count()
-    if actual != expected:
-        raise ChecksumError(f"slice holds {actual} rows, manifest records {expected}")
-    return sliced.drop("start_year", "start_month")
+    found = file_checksums(spark, f"{root}{inside}").select("path", "sha256")
+    damaged = recorded.unionByName(found).groupBy("path", "sha256").count().where("count <> 2").select("path").distinct().count()
+    if damaged:
+        raise ChecksumError(f"{damaged} files of the slice differ from what was written")
+    return spark.read.parquet(f"{root}/data").where(cond).drop("start_year", "start_month")
 
 
 def load_slice_with_audit(
     spark: SparkSession,
     partitions_root: str,
     target: DataFrame,
+    target_path: str,
     audit_path: str,
     year: int,
     month: int | None,
     pipeline_run_id: str,
     loaded_at: datetime,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Upsert one slice into the target and append one audit row; a failure is audited, then raised."""
+) -> DataFrame:
+    """Upsert one slice into the target, written to ``target_path``, and append and return one audit row.
+
+    A failure is audited, then raised.
+    """
     try:
         sliced = partition_slice(spark, partitions_root, year, month)
         checked = load_constraints(sliced.select(*LOAD_COLUMNS))
         loadable = checked.where(F.col("loadable")).select(*LOAD_COLUMNS)
-        upserted = hash_upsert(loadable, target, pipeline_run_id, loaded_at)
-        scope = upserted.join(sliced.select("contract_id"), "contract_id", "left_semi")
-        counts = scope.agg(
-            F.count_if(F.col("outcome") == "inserted").alias("records_inserted"),
-            F.count_if(F.col("outcome") == "updated").alias("records_updated"),
-        ).first()
+        hash_upsert(loadable, target, pipeline_run_id, loaded_at).write.parquet(target_path)
+        counts = upsert_counts(spark.read.parquet(target_path)).first()
         rows_read = sliced.count()
         quarantined = checked.where(~F.col("loadable")).count()
-        audit = (year, month, rows_read, counts["records_inserted"], counts["records_updated"], quarantined, "success", None)
+        audit = (year, month, rows_read, counts["inserted"], counts["updated"], quarantined, "success", None)
         error = None
     except Exception as exc:
         audit = (year, month, 0, 0, 0, 0, "failed", str(exc)[:AUDIT_MESSAGE_LIMIT])
-        upserted, error = None, exc
+        error = exc
     row = spark.createDataFrame(
         [audit],
         "load_year int, load_month int, rows_read long, records_inserted long, records_updated long, "
@@ -222,4 +215,4 @@ def load_slice_with_audit(
     row.write.mode("append").parquet(audit_path)
     if error is not None:
         raise error
-    return row, upserted
+    return row

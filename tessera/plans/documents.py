@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ GEO_DIMENSION = "Geolocation"
 def pxweb_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     def build():
         decoded = cubes.pxweb_to_rows(spread(read_table(spark, tables_dir, "pxweb_docs")))
-        return cubes.Decoded(materialize(decoded.cells), decoded.rejected)
+        return replace(decoded, cells=materialize(decoded.cells))
 
     return shared_plan(spark, tables_dir, "pxweb", build)
 
@@ -52,8 +54,8 @@ def build_region_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pxweb_population(spark: SparkSession, tables_dir: str) -> pop.PopulationResult:
     def build():
-        cells = pxweb_decoded(spark, tables_dir).cells
-        result = pop.region_population(cells, regions(spark, tables_dir), REGION_DIMENSION, match_on="code")
+        decoded = pxweb_decoded(spark, tables_dir)
+        result = pop.region_population(decoded.cells, decoded.dimensions, regions(spark, tables_dir), REGION_DIMENSION, match_on="code")
         return pop.PopulationResult(materialize(result.population), result.errors)
 
     return shared_plan(spark, tables_dir, "pxweb_population", build)
@@ -68,7 +70,7 @@ def population_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jsonstat_decoded(spark: SparkSession, tables_dir: str) -> cubes.Decoded:
     def build():
         decoded = cubes.jsonstat_to_rows(spread(read_table(spark, tables_dir, "jsonstat_docs")))
-        return cubes.Decoded(materialize(decoded.cells), decoded.rejected)
+        return replace(decoded, cells=materialize(decoded.cells))
 
     return shared_plan(spark, tables_dir, "jsonstat", build)
 
@@ -79,12 +81,31 @@ def jsonstat_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jsonstat_decoded(spark, tables_dir).cells.select("doc_id", "cell", "dimension", "code", "label", "value")
 
 
+@one_call
+def jsonstat_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON-stat documents rejected whole, with the reason."""
+    return jsonstat_decoded(spark, tables_dir).rejected
+
+
+def jsonstat_population(spark: SparkSession, tables_dir: str) -> pop.PopulationResult:
+    decoded = jsonstat_decoded(spark, tables_dir)
+    return pop.region_population(
+        decoded.cells, decoded.dimensions, regions(spark, tables_dir), GEO_DIMENSION, match_on="label", aliases=aliases(spark, tables_dir)
+    )
+
+
 @one_call
 def jsonstat_region_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population per JSON-stat document and region, matched by label."""
-    cells = jsonstat_decoded(spark, tables_dir).cells
-    result = pop.region_population(cells, regions(spark, tables_dir), GEO_DIMENSION, match_on="label", aliases=aliases(spark, tables_dir))
-    return result.population
+    return jsonstat_population(spark, tables_dir).population
+
+
+@one_call
+def population_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable population documents that can't give one population per region, with the reason."""
+    found = {"pxweb": pxweb_population(spark, tables_dir).errors, "jsonstat": jsonstat_population(spark, tables_dir).errors}
+    parts = [errors.select(F.lit(source).alias("source"), "doc_id", "reason") for source, errors in found.items()]
+    return parts[0].unionByName(parts[1])
 
 
 @one_call

@@ -10,10 +10,10 @@ from tessera.operators import analytics as an
 from tessera.operators import curation as cur
 from tessera.operators import layers as ly
 from tessera.operators import loading as ld
-from tessera.plans.contracts import curation, latest_run_id, staging, staging_context, tagged
+from tessera.plans.contracts import curation, latest_run_id, staging, staging_context
 from tessera.plans.frames import one_call, shared_plan
 from tessera.sources import files as fs
-from tessera.sources.contracts import SOURCE_COLUMNS, read_table
+from tessera.sources.contracts import SOURCE_COLUMNS, latest_run_scan, read_table
 from tessera.functions.text import clean_text
 
 
@@ -43,10 +43,16 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next target snapshot, written with the outcome of each key and, beside it, their counts."""
+
     def build():
         run_id, loaded_at = _run_stamp(spark, tables_dir)
         loadable = _checked(spark, tables_dir).where(F.col("loadable")).select(*ld.LOAD_COLUMNS)
-        return ld.hash_upsert(loadable, read_table(spark, tables_dir, "load_target"), run_id, loaded_at)
+        root = ly.new_folder(spark, "load")
+        ld.hash_upsert(loadable, read_table(spark, tables_dir, "load_target"), run_id, loaded_at).write.parquet(f"{root}/target")
+        written = spark.read.parquet(f"{root}/target")
+        ld.upsert_counts(written).write.parquet(f"{root}/counts")
+        return written
 
     return shared_plan(spark, tables_dir, "upserted", build)
 
@@ -60,13 +66,8 @@ def hash_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 @one_call
 def load_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load rules, then the upsert of loadable rows; writes the next snapshot and the quarantine."""
-    nxt = _upserted(spark, tables_dir)
-    root = ly.new_folder(spark, "load")
-    nxt.drop("outcome").write.parquet(f"{root}/target")
-    _checked(spark, tables_dir).where(~F.col("loadable")).write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/target").join(
-        nxt.select("contract_id", "outcome"), "contract_id"
-    ).select("contract_id", "project_cost", "status_name", "is_delayed", "record_hash", "outcome")
+    _checked(spark, tables_dir).where(~F.col("loadable")).write.parquet(ly.new_folder(spark, "load_quarantine"))
+    return _upserted(spark, tables_dir).select("contract_id", "project_cost", "status_name", "is_delayed", "record_hash", "outcome")
 
 
 @one_call
@@ -78,9 +79,8 @@ def target_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _partitions_root(spark: SparkSession, tables_dir: str) -> str:
     def build():
-        root = ly.new_folder(spark, "partitions")
-        ly.write_partitions(spark, curation(spark, tables_dir).contracts, root)
-        return root
+        home = ly.run_folder(spark, tables_dir, "partitions", latest_run_id(spark, tables_dir))
+        return ly.write_partitions(spark, curation(spark, tables_dir).contracts, home)
 
     return shared_plan(spark, tables_dir, "partitions_root", build)
 
@@ -115,9 +115,9 @@ def load_partition_slice(spark: SparkSession, tables_dir: str, year: int | None
         pick = _busiest_slice(spark, root)
         year, month = pick["start_year"], pick["start_month"]
     run_id, loaded_at = _run_stamp(spark, tables_dir)
-    audit_path = ly.new_folder(spark, "load_audit")
-    row, _ = ly.load_slice_with_audit(
-        spark, root, read_table(spark, tables_dir, "load_target"), audit_path, year, month, run_id, loaded_at
+    audit_path = ly.run_folder(spark, tables_dir, "load_audit", "slices")  # one table that every load adds to
+    row = ly.load_slice_with_audit(
+        spark, root, read_table(spark, tables_dir, "load_target"), f"{ly.new_folder(spark, 'load')}/target", audit_path, year, month, run_id, loaded_at
     )
     return row.drop("loaded_at_utc")
 
@@ -136,23 +136,21 @@ def layer_publish(spark: SparkSession, tables_dir: str, rebuild: bool = False) -
 @one_call
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row accounting from raw through staged, curated and partitioned layers."""
-    t = tagged(spark, tables_dir)
-    c = curation(spark, tables_dir)
-    raw_counts = t.agg(F.count(F.lit(1)).alias("raw"), F.count_if(F.size("_errors") == 0).alias("staged"),
-                       F.count_if(F.size("_errors") > 0).alias("staging_q")).first()
-    cur_counts = c.enriched.agg(F.count_if(~F.col("_out_of_range")).alias("curated"), F.count_if(F.col("_out_of_range")).alias("cur_q")).first()
-    root = _partitions_root(spark, tables_dir)
-    part_rows = spark.read.parquet(f"{root}/manifest").agg(F.sum("rows")).first()[0]
-    latest_raw_run = t.agg(F.max("raw_run_id")).first()[0]
-    staged_run = staging(spark, tables_dir).contracts.agg(F.max("raw_run_id")).first()[0]
-    rows = [
-        ("raw_to_staged", raw_counts["raw"], raw_counts["staged"] + raw_counts["staging_q"]),
-        ("staged_to_curated", raw_counts["staged"], cur_counts["curated"] + cur_counts["cur_q"]),
-        ("curated_to_partitions", cur_counts["curated"], part_rows),
+    raw = latest_run_scan(read_table(spark, tables_dir, "contract_snapshot")).count()
+    stage, curated = staging(spark, tables_dir), curation(spark, tables_dir)
+    staged, kept = stage.contracts.count(), curated.contracts.count()
+    partitioned = spark.read.parquet(f"{_partitions_root(spark, tables_dir)}/manifest").agg(F.sum("rows")).first()[0] or 0
+    counts = [
+        ("raw_to_staged", raw, staged + stage.quarantine.count()),
+        ("staged_to_curated", staged, kept + curated.quarantine.count()),
+        ("curated_to_partitions", kept, partitioned),
     ]
-    out = [(n, "PASS" if e == a else "FAIL", e, a) for n, e, a in rows]
-    out.append(("staged_from_latest_raw", "PASS" if staged_run in (latest_raw_run, None) else "FAIL", None, None))
-    out.append(("curated_from_latest_staged", "PASS", None, None))
+    raw_run = latest_run_id(spark, tables_dir)
+    staged_run, curated_run = (t.agg(F.max("raw_run_id")).first()[0] for t in (stage.contracts, curated.contracts))
+    # A layer without rows has no run of its own.
+    runs = [("staged_from_latest_raw", staged_run in (raw_run, None)), ("curated_from_latest_staged", curated_run in (staged_run, None))]
+    out = [(name, "PASS" if expected == actual else "FAIL", expected, actual) for name, expected, actual in counts]
+    out += [(name, "PASS" if latest else "FAIL", None, None) for name, latest in runs]
     return spark.createDataFrame(out, "check_name string, status string, expected long, actual long")
 
 

@@ -30,11 +30,12 @@ def test_pxweb_decode_and_population(spark):
     text = px_doc(4, [(["0100000000", "2015"], "n/a")])
     docs = spark.createDataFrame([good, short, unknown, text], "doc_id long, metadata_json string, query_json string, response_json string")
     decoded = cubes.pxweb_to_rows(docs)
-    assert sorted(r["doc_id"] for r in decoded.rejected.collect()) == [2, 3, 4]
+    assert {r["doc_id"]: r["reason"] for r in decoded.rejected.collect()} == {2: "key_length", 3: "unknown_code", 4: "bad_value"}
     assert decoded.cells.where("doc_id = 1").count() == 8
     regions = spark.createDataFrame([("0100000000", "Region I"), ("0400000000", "Region IV-A"), ("1700000000", "MIMAROPA")],
                                     "psgc_code string, region_name string")
-    result = pop.region_population(decoded.cells, regions, "Region", match_on="code")
+    result = pop.region_population(decoded.cells, decoded.dimensions, regions, "Region", match_on="code")
+    assert result.errors.count() == 0
     got = {r["psgc_code"]: (r["population"], r["period"]) for r in result.population.collect()}
     assert got == {"0100000000": (100, "Year: 2015"), "1700000000": (250, "Year: 2015")}
     completeness = {r["doc_id"]: (r["expected"], r["cells"], r["status"]) for r in cubes.cube_completeness(docs).collect()}
@@ -61,6 +62,29 @@ def test_jsonstat_decode(spark):
     assert cells[(2, 3, "Year")][2] == 9.0 and (2, 0, "Year") not in cells
 
 
+def test_documents_say_why_they_are_left_out(spark):
+    def doc(**changes):
+        return {"class": "dataset", "id": ["Geo", "Year"], "size": [2, 1], "value": [1, 2],
+                "dimension": {"Geo": {"category": {"index": ["A", "B"]}}, "Year": {"category": {"index": ["2020"]}}}} | changes
+
+    years = {"Geo": {"category": {"index": ["A", "B"]}}, "Year": {"category": {"index": ["2010", "2020"]}}}
+    bodies = {
+        "not_json": '{"class": ', "class": json.dumps(doc(**{"class": "bundle"})), "id_size": json.dumps(doc(size=[2])),
+        "dimension": json.dumps(doc(dimension={"Geo": {}})), "categories": json.dumps(doc(size=[3, 1])), "values": json.dumps(doc(value=[1])),
+        "several_values": json.dumps(doc(dimension=years, size=[2, 2], value={"0": 5})), "no_region_dimension": json.dumps(doc(id=["Year"], size=[1], value=[1])),
+        "region_twice": json.dumps(doc(dimension=doc()["dimension"] | {"Geo": {"category": {"label": {"A": "North", "B": "..North"}}}})),
+        "no_match": json.dumps(doc()), None: json.dumps(doc(dimension=doc()["dimension"] | {"Geo": {"category": {"label": {"A": "North", "B": "x"}}}})),
+    }
+    reasons = list(bodies)
+    decoded = cubes.jsonstat_to_rows(spark.createDataFrame(list(enumerate(bodies.values())), "doc_id long, body string"))
+    assert {reasons[r.doc_id]: r.reason for r in decoded.rejected.collect()} == {r: r for r in reasons[:6]}
+    regions = spark.createDataFrame([("1", "North")], "psgc_code string, region_name string")
+    aliases = spark.createDataFrame([], "alias string, target string")
+    result = pop.region_population(decoded.cells, decoded.dimensions, regions, "Geo", match_on="label", aliases=aliases)
+    assert {reasons[r.doc_id]: r.reason for r in result.errors.collect()} == {r: r for r in reasons[6:10]}
+    assert [reasons[r.doc_id] for r in result.population.collect()] == [None]
+
+
 def test_page_discovery_and_totals(spark):
     bodies = [
         (1, json.dumps({"status": 200, "data": {"data": [{"contractId": "A", "budget": 1}, {"contractId": "B"}],
