@@ -61,7 +61,7 @@ def run_folder(spark: SparkSession, tables_dir: str, layer: str, run_id: str) ->
     return f"{root.rstrip('/')}/layers/{source}/{layer}/{run_id}"
 
 
-def file_checksums(spark: SparkSession, path: str) -> DataFrame:
+def file_checksums(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Path, bytes and SHA-256 of every data file under ``path`` (names starting with _ or . skipped)."""
     files = (
         spark.read.format("binaryFile")
@@ -103,7 +103,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         count = spark.read.parquet(path).count()
         rows.append((name, count, path))
     listing = spark.createDataFrame(rows, "table_name string, rows long, path string")
-    sums = file_checksums(spark, root).withColumn(
+    sums = file_checksums(spark, [path for _, _, path in rows]).withColumn(
         "table_name", F.regexp_extract(F.col("path"), r"([^/]+)/[^/]+$", 1)
     )
     per_table = sums.groupBy("table_name").agg(
