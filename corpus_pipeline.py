@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.language import UNDETERMINED, fit_languages, language_of
+from tessera.llm.language import fit_languages, language_of
 from tessera.llm.mixing import mix_documents
 from tessera.llm.near_copies import group_near_copies
 from tessera.llm.packing import pack
@@ -15,10 +15,12 @@ from tessera.llm.tables import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found, as they have no letters."""
+    """Drop documents without a letter and add the language found in the others as ``lang_pred``.
+
+    Without labelled documents to learn from, that language is ``und``, and all texts with letters stay.
+    """
     model = fit_languages(docs.where(~held_out()))
-    judged = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found"))
-    return judged.where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")
+    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang_pred", language_of(F.col("text"), model)["lang_pred"])
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
