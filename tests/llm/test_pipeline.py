@@ -9,3 +9,10 @@ def test_documents_without_labels_stay(spark):
     rows = [(i, text, None, "a") for i, text in enumerate(["some words", "noch ein Text", "12 + 3", "", None])]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted((r.doc_id, r.lang_pred) for r in kept) == [(0, "und"), (1, "und")]
+
+
+def test_repeated_rows_are_kept_once(spark):
+    first, other = (1, "a row that is here three times", "en", "a"), (1, "quite another text under the same number", "en", "a")
+    rows = [first, first, first, other, (2, first[1], "en", "b"), (3, "one more text with words of its own", "en", "b")]
+    kept = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(tuple, kept)) == sorted([first, other, rows[-1]])
