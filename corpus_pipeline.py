@@ -46,8 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 4096."""
-    return pack(docs, tokenizer_path())
+    """Place all tokens in sequences of 4096; ``tessera.llm.packing.sequences`` puts their ids together."""
+    return pack(docs, tokenizer_path(), keep_ids=True)
 
 
 STAGES = [
