@@ -2,10 +2,10 @@
 
 Groups of equal texts are the unit. A group's size is a vector (bytes, tokens, rows); each
 group goes to the shard where the dot product of that vector with the shard's remaining
-capacity is highest, largest groups first. Two steps keep this work small at any scale:
-small groups are first gathered by hash into a fixed number of bundles, and a group larger
-than a small part of a shard is split by document. So the packing itself sees a bounded
-number of vectors, and no shard's balance hangs on one group of copies.
+capacity is highest, largest groups first. Small groups are first gathered by hash into a
+fixed number of bundles, so the packing itself sees a bounded number of vectors. Only a group
+that is larger than a shard's share is split over shards, by document. Large groups that fit
+are cut into pieces as well, but just to number their rows in parallel: all go to one shard.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import n_words, written
 
 BUNDLES = 8192
-#: Parts of a shard that a group may fill before it is split.
+#: Parts of a shard's share. A group larger than one part is numbered in pieces of about that size.
 PARTS = 256
 #: What is balanced, and how much each counts. Bytes come first: shards are equal by them.
 SIZES = {"bytes": 50.0, "tokens": 1.0, "rows": 1.0}
@@ -66,9 +66,12 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(BUNDLES)))
         .otherwise(F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "pieces"))),
     )
-    bundles = bundled.groupBy("bundle").agg(*sums).orderBy("bundle").toPandas()
-    chosen = choose_shards(bundles[list(SIZES)].to_numpy(dtype=float), shards, tuple(SIZES.values()))
-    places = bundles.assign(shard=chosen)
+    # What goes to one shard as a whole: all pieces of a group that fits in a shard's share, else each bundle.
+    whole = F.when(F.col("pieces") <= PARTS, F.col("group")).otherwise(F.col("bundle")).alias("whole")
+    places = bundled.groupBy("bundle", whole).agg(*sums).orderBy("bundle").toPandas()
+    wholes = places.groupby("whole")[list(SIZES)].sum()
+    chosen = choose_shards(wholes.to_numpy(dtype=float), shards, tuple(SIZES.values()))
+    places["shard"] = chosen[wholes.index.searchsorted(places["whole"])]
     places["first_slot"] = places.groupby("shard")["rows"].cumsum() - places["rows"]
     table = spark.createDataFrame(
         [(int(b), int(s), int(f)) for b, s, f in zip(places["bundle"], places["shard"], places["first_slot"])],

@@ -97,6 +97,18 @@ def test_shards(docs, no_docs):
     assert sharding.shard_documents(no_docs).count() == 0
 
 
+def test_copies_that_fit_in_a_shard_stay_together(spark):
+    rows = [(i, f"text number {i}", "a") for i in range(3000)]
+    rows += [(3000 + i, f"this is copy group {i % 5}", "a") for i in range(500)] + [(4000 + i, "more copies than a shard holds", "a") for i in range(1500)]
+    placed = sharding.shard_documents(make(spark, rows), 4).toPandas()
+    copies = placed[placed["doc_id"].between(3000, 3499)]
+    assert (copies.groupby("text_crc32")["shard"].nunique() == 1).all()
+    assert placed[placed["doc_id"] >= 4000]["shard"].nunique() > 1
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() < 1.03 * sizes.min()
+    assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard")["slot"])
+
+
 def test_vectors_go_where_most_room_is():
     rng = np.random.default_rng(1)
     vectors = rng.integers(1, 50, (400, 3)).astype(float)
