@@ -9,10 +9,6 @@ from tessera.operators import model as md
 from tessera.plans.contracts import curation, materialize
 from tessera.plans.frames import one_call, shared_plan
 
-# Boosting rounds of the named queries. ``train_delay_model`` defaults to 200; the named
-# queries use fewer so the full grid search with cross-validation stays quick.
-QUERY_ROUNDS = 10
-
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_plan(spark, tables_dir, "delay_features", lambda: md.delay_features(curation(spark, tables_dir).contracts))
@@ -26,7 +22,7 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, tables_dir: str):
-    return shared_plan(spark, tables_dir, "delay_model", lambda: md.train_delay_model(_split(spark, tables_dir), max_iter=QUERY_ROUNDS))
+    return shared_plan(spark, tables_dir, "delay_model", lambda: md.train_delay_model(_split(spark, tables_dir)))
 
 
 @one_call

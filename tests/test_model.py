@@ -3,9 +3,11 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import model as md
+from tessera.plans import model as plans
 
 
 def brute_auc(pairs):
@@ -86,3 +88,20 @@ def test_model_skipped_below_minimum_rows(spark):
               "contractor_count bigint, is_joint_venture int, infra_year bigint, category string, region string, label int")
     split = md.stratified_split(spark.createDataFrame(rows, schema))
     assert md.train_delay_model(split, max_iter=2, steps=(0.1,), depths=(3,)) is None
+
+
+def test_queries_train_with_200_rounds(spark, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def pipeline(max_iter, **_):
+        raise Asked(max_iter)
+
+    # Made-up model rows.
+    rows = [(f"K{i}", 1.0, 1.0, 1.0, 1, 1, 0, 2020, "c", "r", i % 2, "train") for i in range(120)]
+    schema = ("contract_id string, log_cost double, log_abc double, award_to_abc_pct double, bidder_count bigint, contractor_count bigint, "
+              "is_joint_venture int, infra_year bigint, category string, region string, label int, split string")
+    monkeypatch.setattr(plans, "_split", lambda *_: spark.createDataFrame(rows, schema))
+    monkeypatch.setattr(md, "delay_pipeline", pipeline)
+    with pytest.raises(Asked, match="^200$"):
+        plans.delay_model(spark, "")
