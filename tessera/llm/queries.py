@@ -15,6 +15,9 @@ from tessera.llm.quality import judge
 from tessera.llm.sharding import shard_documents
 from tessera.llm.substrings import remove_repeated_passages
 from tessera.llm.suffixes import remove_repeated_bytes
+from tessera.llm.vector_search import top_matches
+from tessera.llm.vectors import fixed_point
+from tessera.llm.whitening import fit_whitening, whiten
 
 
 def held_out() -> Column:
@@ -81,3 +84,23 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the first 16 components of all distinct ones, at unit variance; entries in steps of 1/64."""
+    vectors = fixed_point(embeddings(spark, tables_dir), "embedding", 64, 1_000_000).select("vec_id", "x")
+    fit = fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(e / fit.total)) for e in fit.variances]).cast("array<double>")
+    return whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one; entries in steps of 1/1024."""
+    return top_matches(fixed_point(embeddings(spark, tables_dir), "embedding", 1024), F.col("vec_id") % 100 == 0)
