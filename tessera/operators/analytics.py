@@ -1,7 +1,6 @@
 """Delay analytics over curated contracts: cohorts, medians, histograms, regional and per-capita rates.
 
-All results are aggregates. Medians are exact (``median`` sorts within each group on the
-executors); per-group minima and maxima for the histogram are a one-row-per-cohort
+All results are aggregates. Medians are exact, found by counting in range partitions; per-group minima and maxima for the histogram are a one-row-per-cohort
 aggregate joined back with a broadcast of two rows.
 """
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.casts import round_half_even
 from tessera.operators.curation import DELAY_STATUS
+from tessera.operators.partitioning import with_totals_before
 
 HISTOGRAM_BINS = 40
 
@@ -52,21 +52,36 @@ def cost_histogram(curated: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
+def middle_values(values: DataFrame, group: str, value: str) -> DataFrame:
+    """The exact median of ``value`` for each ``group`` (not null), nulls left out: group, median.
+
+    Counts of each distinct value are added up across range partitions, which shows where the
+    middle lies; no task sorts a whole group.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_totals_before(counts, [group], [value], ["_n"])
+    halves = counts.groupBy(group).agg(F.sum("_n").alias("_all"))  # one row per group
+    lower, upper = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
+    first, after = F.col("_n_before"), F.col("_n_before") + F.col("_n")
+    middle = placed.join(F.broadcast(halves), group).where((first <= upper) & (after > lower))
+    # One or two values are left: the lower and the upper middle.
+    return middle.groupBy(group).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
 def delay_summary(curated: DataFrame) -> DataFrame:
     """One row: ongoing and delayed counts, rate in percent, cohort cost medians and their ratio."""
     og = ongoing(curated)
-    agg = og.agg(
-        F.count(F.lit(1)).alias("ongoing"),
-        F.count_if(F.col("is_delayed")).alias("delayed"),
-        F.median(F.when(F.col("is_delayed"), F.col("project_cost"))).alias("median_cost_delayed"),
-        F.median(F.when(~F.col("is_delayed"), F.col("project_cost"))).alias("median_cost_on_time"),
+    agg = og.agg(F.count(F.lit(1)).alias("ongoing"), F.count_if(F.col("is_delayed")).alias("delayed"))
+    medians = middle_values(og.where("is_delayed is not null"), "is_delayed", "project_cost").agg(
+        F.max(F.when(F.col("is_delayed"), F.col("median"))).alias("median_cost_delayed"),
+        F.max(F.when(~F.col("is_delayed"), F.col("median"))).alias("median_cost_on_time"),
     )
     rate = F.when(F.col("ongoing") > 0, round_half_even(F.col("delayed") / F.col("ongoing") * F.lit(100.0), 2)).otherwise(F.lit(0.0))
     ratio = F.when(
         (F.col("median_cost_delayed") != 0) & (F.col("median_cost_on_time") != 0),
         round_half_even(F.col("median_cost_delayed") / F.col("median_cost_on_time"), 4),
     )
-    return agg.select(
+    return agg.join(medians).select(
         F.col("ongoing").cast("long"), F.col("delayed").cast("long"), rate.alias("delay_rate_pct"),
         F.col("median_cost_delayed").cast("double"), F.col("median_cost_on_time").cast("double"), ratio.alias("cost_ratio"),
     )

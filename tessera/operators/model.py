@@ -2,27 +2,25 @@
 gradient-boosted trees tuned by cross-validation, exact held-out metrics and permutation
 importance.
 
-Everything is distributed: the split ranks rows by a seeded hash and settles only a thin
-band around an approximate per-class threshold exactly; AUC is computed from per-score
-counts; permutation importance scores every (feature, repeat) variant in one transform.
+Every fit of the grid search trains in the same passes (see ``boosting``). The split, the AUC and
+the shuffles of permutation importance need places in an order over all rows; running totals
+across range partitions give them without a window over a whole class or score column.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
+from math import gcd
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.casts import round_half_even
+from tessera.operators import boosting
 from tessera.operators.curation import DELAY_STATUS
+from tessera.operators.partitioning import stored, with_totals_before
 
 NUMERIC_FEATURES = ("log_cost", "log_abc", "award_to_abc_pct", "bidder_count", "contractor_count", "is_joint_venture", "infra_year")
 CATEGORICAL_FEATURES = ("category", "region")
@@ -52,42 +50,13 @@ def delay_features(curated: DataFrame) -> DataFrame:
     )
 
 
-def stratified_split(features: DataFrame, seed: int = 42, test_share: float = 0.2, accuracy: int = 100_000) -> DataFrame:
-    """Add ``split``: per label, the round(n * share) rows of smallest seeded hash go to ``test``.
-
-    The rank cut is found without a per-class window over all rows: an approximate hash
-    quantile (rank error <= n / accuracy) bounds a band around the cut; rows below the
-    band are test, above it train, and only the band is ranked exactly.
-    """
-    h = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col("contract_id")))
-    steps = 1_000
-    grid = [i / steps for i in range(steps + 1)]
-    margin = 1.0 / steps + 2.0 / accuracy
-    stats = h.groupBy("label").agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_h", grid, accuracy).alias("_grid")
-    )
-    stats = stats.withColumn("_k", F.round(F.col("_n") * F.lit(test_share)).cast("long"))
-    q = F.col("_k") / F.col("_n")
-    lo_i = F.greatest(F.lit(0), F.floor((q - margin) * steps).cast("int"))
-    hi_i = F.least(F.lit(steps), F.ceil((q + margin) * steps).cast("int"))
-    bounds = stats.select(
-        "label", "_k",
-        F.when(lo_i > 0, F.element_at("_grid", lo_i + 1)).alias("_lo"),
-        F.when(hi_i < steps, F.element_at("_grid", hi_i + 1)).alias("_hi"),
-    )
-    # A class whose band reaches an end of the grid has no bound there; the band covers it.
-    tagged = h.join(F.broadcast(bounds), "label")
-    below = F.when(F.col("_k") == 0, F.lit(False)).otherwise(F.coalesce(F.col("_h") < F.col("_lo"), F.lit(False)))
-    above = F.when(F.col("_k") == 0, F.lit(True)).otherwise(F.coalesce(F.col("_h") > F.col("_hi"), F.lit(False)))
-    tagged = tagged.withColumn("_zone", F.when(below, "test").when(above, "train"))
-    sure_test = tagged.where(F.col("_zone") == "test").groupBy("label").agg(F.count(F.lit(1)).alias("_sure"))
-    band = tagged.where(F.col("_zone").isNull()).join(F.broadcast(sure_test), "label", "left")
-    band = band.withColumn("_need", F.col("_k") - F.coalesce(F.col("_sure"), F.lit(0)))
-    w = Window.partitionBy("label").orderBy("_h", "contract_id")
-    band = band.withColumn("_zone", F.when(F.row_number().over(w) <= F.col("_need"), "test").otherwise("train"))
-    settled = tagged.where(F.col("_zone").isNotNull()).select(*features.columns, "_zone")
-    out = settled.unionByName(band.select(*features.columns, "_zone"))
-    return out.withColumnRenamed("_zone", "split")
+def stratified_split(features: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """Add ``split``: per label, the round(n * share) rows of smallest seeded hash go to ``test``."""
+    hashed = features.withColumns({"_h": F.xxhash64(F.lit(seed), F.col("contract_id")), "_row": F.lit(1)})
+    placed = with_totals_before(hashed, ["label"], ["_h", "contract_id"], ["_row"])
+    wanted = features.groupBy("label").agg(F.round(F.count(F.lit(1)) * test_share).alias("_test"))  # one row per class
+    split = F.when(F.col("_row_before") < F.col("_test"), "test").otherwise("train")
+    return placed.join(F.broadcast(wanted), "label").select(*features.columns, split.alias("split"))
 
 
 def capped_levels(split_features: DataFrame, features=CATEGORICAL_FEATURES, keep: int = 9) -> DataFrame:
@@ -121,47 +90,59 @@ def grouped_auc(scored: DataFrame, groups: list[str], score: str = "score", labe
 
     AUC = P(score_pos > score_neg) + 0.5 * P(equal): for each distinct score, the positives
     there beat every negative with a lower score and tie with the negatives at that score.
-    The window runs over distinct scores per group, not over rows.
     """
     per_score = scored.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    w = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    per_score = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    agg = per_score.groupBy(*groups).agg(
-        F.sum(F.col("_pos") * F.col("_neg_below") + 0.5 * F.col("_pos") * F.col("_neg")).alias("_wins"),
+    agg = with_totals_before(per_score, groups, [score], ["_neg"]).groupBy(*groups).agg(
+        F.sum(F.col("_pos") * F.col("_neg_before") + 0.5 * F.col("_pos") * F.col("_neg")).alias("_wins"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
     )
-    return agg.select(*groups, (F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("roc_auc"))
+    return agg.select(*groups, F.try_divide("_wins", F.col("_p") * F.col("_n")).alias("roc_auc"))
 
 
 @dataclass
-class TrainedModel:
-    model: object
-    cv_auc: float
-    params: dict
+class DelayModel:
+    """Bin borders of the numbers, kept values of the categories, and the trees."""
 
+    cuts: dict[str, np.ndarray]
+    levels: dict[str, list[str]]
+    trees: list[boosting.Tree]
 
-def _prepare(features: DataFrame) -> DataFrame:
-    out = features
-    for c in NUMERIC_FEATURES:
-        out = out.withColumn(c, F.col(c).cast("double"))
-        out = out.withColumn(f"{c}_missing", F.col(c).isNull().cast("double"))
-    return out
+    def bins(self, columns: dict[str, pa.Array]) -> np.ndarray:
+        """A byte for each number, and one for each category's kept values and its rest."""
+        found = []
+        for name, cuts in self.cuts.items():
+            values = np.asarray(columns[name].to_numpy(zero_copy_only=False), float)
+            found.append(np.where(np.isnan(values), 0, 1 + np.searchsorted(cuts, values)))
+        for name, levels in self.levels.items():
+            values = columns[name].to_numpy(zero_copy_only=False)
+            own = [values == level for level in levels]
+            found += [1 + hit for hit in [*own, ~np.any(own, axis=0) if own else np.ones(len(values), bool)]]
+        return np.stack(found, axis=1).astype(np.uint8)
+
+    def _of(self, use, kind: str) -> Column:
+        names = [*self.cuts, *self.levels]
+
+        @F.arrow_udf(kind)
+        def apply(row: pa.Array) -> pa.Array:
+            return use(self.bins({n: row.field(n) for n in names}))
+
+        return apply(F.struct(*[F.col(c).cast("double").alias(c) for c in self.cuts], *self.levels))
+
+    def binned(self) -> Column:
+        return self._of(lambda bins: pa.array([r.tobytes() for r in bins], pa.binary()), "binary")
 
+    def score(self) -> Column:
+        """The predicted chance of a delay."""
+        return self._of(lambda bins: pa.array(1 / (1 + np.exp(-boosting.scores(self.trees, bins)))), "double")
 
-def delay_pipeline(max_iter: int, max_depth: int = 3, step: float = 0.1, seed: int = 42) -> Pipeline:
-    """Impute numbers from training medians (with missing indicators), one-hot capped levels, GBT."""
-    imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
-    stages = [Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="median")]
-    onehot = []
-    for f in CATEGORICAL_FEATURES:
-        stages.append(StringIndexer(inputCol=f"{f}_level", outputCol=f"{f}_idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
-        onehot.append(f"{f}_vec")
-    stages.append(OneHotEncoder(inputCols=[f"{f}_idx" for f in CATEGORICAL_FEATURES], outputCols=onehot, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=imputed + [f"{c}_missing" for c in NUMERIC_FEATURES] + onehot, outputCol="features"))
-    stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed))
-    return Pipeline(stages=stages)
+
+@dataclass
+class TrainedModel:
+    model: DelayModel
+    cv_auc: float
+    params: dict
 
 
 def train_delay_model(
@@ -172,40 +153,52 @@ def train_delay_model(
     folds: int = 3,
     seed: int = 42,
 ) -> TrainedModel | None:
-    """Tune GBT by ``folds``-fold CV on ROC AUC over training rows; None below 100 rows or with one class."""
-    encoded = _prepare(capped_one_hot(split_features))
-    train = encoded.where(F.col("split") == "train")
-    train = train.withColumn("fold", (F.abs(F.xxhash64(F.lit(seed + 1), F.col("contract_id"))) % folds).cast("int"))
-    # Every fold and boosting round reads the training rows: compute them once.
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes")).first()
+    """Tune boosted trees by ``folds``-fold CV on ROC AUC over training rows; None below 100 rows or with one class.
+
+    For each setting there is one fit for each fold and one on all training rows.
+    """
+    train = split_features.where("split = 'train'")
+    borders = [i / (boosting.BINS - 1) for i in range(1, boosting.BINS - 1)]
+    stats = train.agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes"),
+        *[F.percentile_approx(F.col(c).cast("double"), borders).alias(c) for c in NUMERIC_FEATURES],
+    ).first()
     if stats["n"] < MIN_MODEL_ROWS or stats["classes"] < 2:
-        train.unpersist()
         return None
-    pipeline = delay_pipeline(max_iter, seed=seed)
-    gbt = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(gbt.stepSize, list(steps)).addGrid(gbt.maxDepth, list(depths)).build()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
-    # Grid points are independent fits: run them concurrently as separate Spark jobs.
-    cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", seed=seed,
-        parallelism=min(len(grid), 4),
-    )
-    fitted = cv.fit(train)
-    train.unpersist()
-    best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    params = {p.name: v for p, v in grid[best].items()}
-    return TrainedModel(fitted.bestModel, float(fitted.avgMetrics[best]), params)
-
-
-def score_rows(model, split_features: DataFrame, split: str = "test") -> DataFrame:
+    levels = {f: [] for f in CATEGORICAL_FEATURES}
+    for r in capped_levels(split_features).orderBy("feature", "value").collect():  # a few rows per feature
+        levels[r["feature"]].append(r["value"])
+    encoder = DelayModel({c: np.unique(stats[c] or []) for c in NUMERIC_FEATURES}, levels, [])
+    fold = (F.abs(F.xxhash64(F.lit(seed + 1), F.col("contract_id")) % folds)).cast("int")
+    rows = stored(train.select(encoder.binned().alias("bins"), F.col("label").cast("int").alias("label"), fold.alias("fold")))
+    grid = [(step, depth) for step in steps for depth in depths]
+    fits = boosting.train(rows, [boosting.Fit(step, depth, f, max_iter) for step, depth in grid for f in (*range(folds), None)])
+
+    @F.arrow_udf("array<double>")
+    def held_out_scores(bins: pa.Array, fold: pa.Array) -> pa.Array:
+        """For each setting the score by the fit that did not see the row."""
+        table, own = boosting.table_of(bins, np.uint8), fold.to_numpy()
+        found = np.zeros((len(table), len(grid)))
+        for i, fit in enumerate(fits):
+            if fit.without is not None:
+                unseen = own == fit.without
+                found[unseen, i // (folds + 1)] = boosting.scores(fit.trees, table[unseen])
+        return pa.array(list(found), pa.list_(pa.float64()))
+
+    scored = rows.select("label", "fold", F.posexplode(held_out_scores("bins", "fold")).alias("setting", "score"))
+    per_fold = grouped_auc(scored, ["setting", "fold"]).groupBy("setting").agg(F.avg("roc_auc").alias("auc"))
+    best = per_fold.orderBy(F.desc_nulls_last("auc"), "setting").first()
+    step, depth = grid[best["setting"]]
+    encoder.trees = fits[best["setting"] * (folds + 1) + folds].trees
+    return TrainedModel(encoder, best["auc"], {"stepSize": step, "maxDepth": depth})
+
+
+def score_rows(model: DelayModel, split_features: DataFrame, split: str = "test") -> DataFrame:
     """``contract_id, label, score`` (predicted delay probability) of one split."""
-    encoded = _prepare(capped_one_hot(split_features)).where(F.col("split") == split)
-    scored = model.transform(encoded)
-    return scored.select("contract_id", "label", vector_to_array("probability")[1].alias("score"))
+    return split_features.where(F.col("split") == split).select("contract_id", "label", model.score().alias("score"))
 
 
-def auc_band(auc) -> F.Column:
+def auc_band(auc: Column) -> Column:
     return F.when(auc < 0.6, "weak").when(auc < 0.7, "fair").when(auc < 0.8, "good").otherwise("strong")
 
 
@@ -220,50 +213,35 @@ def model_metrics(scored: DataFrame) -> DataFrame:
     return out.select("roc_auc", "balanced_accuracy", "positive_rate", auc_band(F.col("roc_auc")).alias("band"))
 
 
-def permutation_importance(
-    model, split_features: DataFrame, repeats: int = 5, seed: int = 42, bucket_rows: int = 200_000, top: int = 3
-) -> DataFrame:
+def permutation_importance(model: DelayModel, split_features: DataFrame, repeats: int = 5, seed: int = 42, top: int = 3) -> DataFrame:
     """Mean and standard deviation of the test AUC drop when one input feature is shuffled.
 
-    A shuffle pairs each test row with another row's values inside hash buckets of about
-    ``bucket_rows`` rows (a ``row_number`` self-join per bucket), so no task holds more
-    than one bucket. All repeats share one donor join; each joined row then yields one
-    variant per feature (that feature taken from the donor), and every variant is scored
-    in one transform and one grouped AUC.
+    Test rows are numbered in the order of a seeded hash. A shuffle maps number i to
+    (a * i + b) mod n, with a and n coprime, so every row gives its values to exactly one row.
+    All repeats share one join on the number; each joined row then yields one variant per
+    feature (that feature taken from the other row), and one grouped AUC scores them all.
     """
-    test = split_features.where(F.col("split") == "test")
-    # About ``bucket_rows`` test rows per bucket: one bucket (a true shuffle) for small test
-    # sets, many parallel buckets for large ones.
-    buckets = max(1, -(-test.count() // bucket_rows))
-    levels = capped_levels(split_features)
-    base = grouped_auc(score_rows(model, split_features).withColumn("_g", F.lit(1)), ["_g"]).select(F.col("roc_auc").alias("_base"), F.lit(1).alias("_k"))
-    inputs = list(NUMERIC_FEATURES) + list(CATEGORICAL_FEATURES)
-    per_repeat = test.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    per_repeat = per_repeat.withColumn("_b", (F.abs(F.xxhash64(F.lit(seed), F.col("_repeat"), F.col("contract_id"))) % buckets).cast("int"))
-    rows = per_repeat.withColumn("_rn", F.row_number().over(Window.partitionBy("_repeat", "_b").orderBy("contract_id")))
-    donor_order = F.xxhash64(F.lit(seed + 7), F.col("_repeat"), F.col("contract_id"))
-    donors = per_repeat.withColumn("_rn", F.row_number().over(Window.partitionBy("_repeat", "_b").orderBy(donor_order, "contract_id")))
-    donors = donors.select("_repeat", "_b", "_rn", F.struct(*inputs).alias("_d"))
-    joined = rows.join(donors, ["_repeat", "_b", "_rn"])
-    keep = [c for c in split_features.columns if c not in inputs]
-    variants = joined.select(
-        "_repeat", *keep,
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(f).alias("_feature"), *[(F.col("_d")[c] if c == f else F.col(c)).alias(c) for c in inputs])
-                for f in inputs
-            ])
-        ).alias("_v"),
-    ).select("_repeat", *keep, "_v.*")
-    encoded = _prepare(capped_one_hot(variants, levels=levels))
-    scored = model.transform(encoded).select("_feature", "_repeat", "label", vector_to_array("probability")[1].alias("score"))
-    aucs = grouped_auc(scored, ["_feature", "_repeat"]).withColumn("_k", F.lit(1))
-    drops = aucs.join(F.broadcast(base), "_k").withColumn("drop", F.col("_base") - F.col("roc_auc"))
-    stats = drops.groupBy(F.col("_feature").alias("feature")).agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
-    # One row per input feature: a handful of rows ranked in one task.
-    w = Window.orderBy(F.desc("mean_drop"), F.asc("feature"))
-    ranked = stats.withColumn("rank", F.row_number().over(w))
+    inputs = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    test = split_features.where("split = 'test'").select("label", *inputs, "contract_id")
+    hashed = test.withColumns({"_h": F.xxhash64(F.lit(seed), F.col("contract_id")), "_row": F.lit(1), "_all": F.lit(0)})
+    numbered = stored(with_totals_before(hashed, ["_all"], ["_h", "contract_id"], ["_row"]).select("label", *inputs, F.col("_row_before").alias("_n")))
+    n = numbered.count()
+    rng, maps = random.Random(seed), []
+    while len(maps) < repeats:
+        a = rng.randrange(1, max(2, n))
+        if gcd(a, n) == 1 or n < 2:
+            maps.append(F.struct(F.lit(len(maps)).alias("repeat"), F.lit(a).cast("decimal(19,0)").alias("a"), F.lit(rng.randrange(max(1, n))).alias("b")))
+    rows = numbered.select("label", "_n", *inputs, F.explode(F.array(*maps)).alias("_map"))
+    other = ((F.col("_map.a") * F.col("_n") + F.col("_map.b")) % F.lit(max(1, n))).cast("long")
+    givers = numbered.select(F.col("_n").alias("_other"), F.struct(*inputs).alias("_d"))
+    joined = rows.withColumn("_other", other).join(givers, "_other")
+    shuffled = [F.struct(F.lit(f).alias("feature"), *[(F.col("_d")[c] if c == f else F.col(c)).alias(c) for c in inputs]) for f in inputs]
+    variants = joined.select("label", "_map.repeat", F.explode(F.array(*shuffled)).alias("_v")).select("label", "repeat", "_v.*")
+    whole = numbered.select("label", F.lit(-1).alias("repeat"), F.lit("").alias("feature"), *inputs)
+    scored = whole.unionByName(variants).select("label", "repeat", "feature", model.score().alias("score"))
+    aucs = stored(grouped_auc(scored, ["feature", "repeat"]))  # a few rows per feature
+    base = aucs.where("repeat = -1").select(F.col("roc_auc").alias("_base"))
+    drops = aucs.where("repeat >= 0").join(F.broadcast(base)).withColumn("drop", F.col("_base") - F.col("roc_auc"))
+    stats = drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
+    ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_drop"), "feature")))
     return ranked.withColumn("top", F.col("rank") <= top).select("feature", "mean_drop", "std_drop", "rank", "top")
-
-
-__all__ = ["round_half_even"]

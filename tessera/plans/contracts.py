@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from tessera.functions.text import clean_text, join_codes, strip
 from tessera.operators import curation as cur
 from tessera.operators import staging as st
 from tessera.operators.partitioning import spread
+from tessera.operators.partitioning import stored as materialize
 from tessera.plans.frames import one_call, shared_plan
 from tessera.sources.contracts import contract_scan as gate_columns
 from tessera.sources.contracts import latest_run_scan as scan_latest
@@ -93,18 +93,6 @@ WHERE regexp_replace(geographic_level, '^\s+|\s+$', '', 'g') = 'Reg'
 ORDER BY psgc_code
 """
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
-
-    This cuts the lineage of frames that many queries read, so their plans stay small and
-    a lost executor costs a re-read, not a recomputation of the whole typing.
-    """
-    from tessera.operators.layers import work_root
-
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "contract_snapshot")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import analytics as an
 from tessera.operators import population as pop
+from tessera.operators.layers import new_folder
 from tessera.operators.partitioning import spread
 from tessera.plans.contracts import aliases, curation, materialize, regions
 from tessera.plans.frames import one_call, shared_plan
@@ -136,37 +137,24 @@ def region_extremes(spark: SparkSession, tables_dir: str, doc_id: int | None = N
     return an.region_extremes(per_capita(spark, tables_dir, doc_id).persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def metric_rows(table: DataFrame, prefix: str, key: str | None = None) -> DataFrame:
-    """Each number of ``table`` as a row (metric, value), named ``prefix.column`` or, with a key, ``prefix.column.key``."""
-    numbers = [c for c, kind in table.dtypes if kind in ("bigint", "int", "double")]
-    own = [F.lit("."), F.col(key)] if key else []
-    pairs = [F.struct(F.concat(F.lit(f"{prefix}.{c}"), *own).alias("metric"), F.col(c).cast("double").alias("value")) for c in numbers]
-    return table.select(F.explode(F.array(*pairs)).alias("m")).select("m.metric", "m.value")
-
-
 @one_call
 def analyze_delays(spark: SparkSession, tables_dir: str, doc_id: int | None = None) -> DataFrame:
-    """The delay analysis as one metric table.
+    """The figures of the delay analysis, one metric a row.
 
-    After the summary come regional delay rates, per-capita rates by region code, region
-    extremes with the region's name, and the delay model's held-out metrics, if there are
-    enough rows to train it.
+    Regional delay rates, per-capita rates, region extremes and the delay model's held-out
+    metrics (none with too few rows to train it) are written as tables of one new folder.
     """
     contracts = curation(spark, tables_dir).contracts
-    s = an.delay_summary(contracts)
+    root = new_folder(spark, "delay_analysis")
+    rates = an.per_capita(contracts, chosen_population(spark, tables_dir, doc_id))
+    rates.write.parquet(f"{root}/per_capita")
+    an.region_extremes(spark.read.parquet(f"{root}/per_capita")).write.parquet(f"{root}/region_extremes")
+    an.delay_rate_by_region(contracts).write.parquet(f"{root}/delay_rate_by_region")
+    model_metrics(spark, tables_dir).write.parquet(f"{root}/model_metrics")
     names = {
         "ongoing": "ongoing", "delayed": "delayed", "delay_rate_pct": "delay_rate_pct",
         "median_cost_delayed": "median_cost_delayed", "median_cost_on_time": "median_cost_not_delayed",
         "cost_ratio": "median_cost_ratio",
     }
-    summary = s.select(
-        F.explode(F.array(*[F.struct(F.lit(v).alias("metric"), F.col(k).cast("double").alias("value")) for k, v in names.items()])).alias("m")
-    ).select("m.metric", "m.value")
-    rates = per_capita(spark, tables_dir, doc_id).persist(StorageLevel.MEMORY_AND_DISK)
-    extremes = an.region_extremes(rates).select(F.concat_ws(".", F.lit("region_extremes"), "measure", "psgc_name").alias("metric"), "value")
-    return (
-        summary.unionByName(metric_rows(an.delay_rate_by_region(contracts), "delay_rate_by_region", "region"))
-        .unionByName(metric_rows(rates, "per_capita", "psgc_code"))
-        .unionByName(extremes)
-        .unionByName(metric_rows(model_metrics(spark, tables_dir), "model_metrics"))
-    )
+    figures = [F.struct(F.lit(name).alias("metric"), F.col(column).cast("double").alias("value")) for column, name in names.items()]
+    return an.delay_summary(contracts).select(F.explode(F.array(*figures)).alias("m")).select("m.*")

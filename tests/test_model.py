@@ -2,11 +2,16 @@
 
 import itertools
 import random
+import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import boosting
 from tessera.operators import model as md
+from tessera.operators.analytics import middle_values
+from tessera.operators.partitioning import with_totals_before
 from tessera.plans import model as plans
 
 
@@ -94,14 +99,56 @@ def test_queries_train_with_200_rounds(spark, monkeypatch):
     class Asked(Exception):
         pass
 
-    def pipeline(max_iter, **_):
-        raise Asked(max_iter)
+    def train(rows, fits):
+        raise Asked({fit.rounds for fit in fits})
 
     # Made-up model rows.
     rows = [(f"K{i}", 1.0, 1.0, 1.0, 1, 1, 0, 2020, "c", "r", i % 2, "train") for i in range(120)]
     schema = ("contract_id string, log_cost double, log_abc double, award_to_abc_pct double, bidder_count bigint, contractor_count bigint, "
               "is_joint_venture int, infra_year bigint, category string, region string, label int, split string")
     monkeypatch.setattr(plans, "_split", lambda *_: spark.createDataFrame(rows, schema))
-    monkeypatch.setattr(md, "delay_pipeline", pipeline)
-    with pytest.raises(Asked, match="^200$"):
+    monkeypatch.setattr(boosting, "train", train)
+    with pytest.raises(Asked, match=r"^\{200\}$"):
         plans.delay_model(spark, "")
+
+
+def test_trees_are_the_same_in_tasks_and_in_passes(spark, monkeypatch):
+    # Made-up bins: the label follows the first column, and whether the second is missing.
+    monkeypatch.setattr(boosting, "STORE_EVERY", 2)
+    rng = np.random.default_rng(4)
+    bins = rng.integers(0, 9, (900, 3)).astype(np.uint8)
+    label = ((bins[:, 0] > 4) ^ (bins[:, 1] == 0)).astype(int)
+    rows = spark.createDataFrame([(b.tobytes(), int(y), i % 3) for i, (b, y) in enumerate(zip(bins, label))], "bins binary, label int, fold int").repartition(3)
+    settings = [(0.3, 2, None), (0.3, 3, 1)]
+    in_tasks, in_passes = (f(rows, [boosting.Fit(*s, rounds=5) for s in settings]) for f in (boosting.train_in_tasks, boosting.train_in_passes))
+    for one, other in zip(in_tasks, in_passes):
+        assert len(one.trees) == len(other.trees) == 5
+        assert np.allclose(boosting.scores(one.trees, bins), boosting.scores(other.trees, bins))
+    assert ((boosting.scores(in_tasks[0].trees, bins) > 0) == label).mean() > 0.99
+
+
+def test_totals_before_and_medians(spark):
+    rng = random.Random(1)
+    rows = [(rng.random() < 0.8, float(rng.randrange(30)), i) for i in range(500)] + [(True, None, 500)]
+    df = spark.createDataFrame(rows, "g boolean, v double, n long").repartition(5)
+    got = {(r.g, r.v, r.n): r.n_before for r in with_totals_before(df.where("v is not null"), ["g"], ["v", "n"], ["n"]).collect()}
+    for g in (True, False):
+        own = sorted((v, n) for k, v, n in rows if k == g and v is not None)
+        assert [got[g, v, n] for v, n in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
+    medians = {r.g: r["median"] for r in middle_values(df, "g", "v").collect()}
+    assert medians == {g: statistics.median(v for k, v, _ in rows if k == g and v is not None) for g in (True, False)}
+    assert middle_values(df.limit(0), "g", "v").count() == 0
+
+
+def test_a_shuffle_gives_each_value_once(spark):
+    # A made-up model that returns the year: the AUC of a shuffle then depends on all rows.
+    class Year:
+        def score(self):
+            return F.col("infra_year").cast("double")
+
+    rows = [(f"K{i}", 1.0, 1.0, 1.0, 1, 1, 0, i, "c", "r", int(i >= 50), "test") for i in range(100)]
+    schema = ("contract_id string, log_cost double, log_abc double, award_to_abc_pct double, bidder_count bigint, contractor_count bigint, "
+              "is_joint_venture int, infra_year bigint, category string, region string, label int, split string")
+    got = {r.feature: r for r in md.permutation_importance(Year(), spark.createDataFrame(rows, schema)).collect()}
+    assert 0.3 < got["infra_year"].mean_drop < 0.7 and got["infra_year"].rank == 1
+    assert all(r.mean_drop == 0 for f, r in got.items() if f != "infra_year")

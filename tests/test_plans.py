@@ -33,10 +33,10 @@ def test_partition_slice_prunes_folders(spark):
     df = spark.createDataFrame(
         [("A", "2021-03-15", "x"), ("B", "2021-04-01", "y"), ("C", None, "z")], "contract_id string, d string, record_hash string"
     ).select("contract_id", F.to_date("d").alias("start_date"), "record_hash")
-    counts = {(r["start_year"], r["start_month"]): r["rows"] for r in ly.write_partitions(spark, df, root).collect()}
+    written = ly.write_partitions(spark, df, root)
+    counts = {(r["start_year"], r["start_month"]): r["rows"] for r in spark.read.parquet(f"{written}/manifest").collect()}
     assert counts == {(2021, 3): 1, (2021, 4): 1, (None, None): 1}
-    sliced = ly.partition_slice(spark, root, 2021, 3)
+    sliced = ly.partition_slice(spark, written, 2021, 3)
     assert [r["contract_id"] for r in sliced.collect()] == ["A"]
     assert "PartitionFilters: [isnotnull(start_year" in physical(sliced)
-    again = ly.write_partitions(spark, df, root)
-    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, ly.partition_counts(df).collect()), key=repr)
+    assert ly.write_partitions(spark, df, root) == written
