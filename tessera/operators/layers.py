@@ -10,13 +10,14 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.loading import LOAD_COLUMNS, hash_upsert, load_constraints, upsert_counts
+from tessera.operators.loading import LOAD_COLUMNS, load_constraints
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 AUDIT_MESSAGE_LIMIT = 2000
@@ -182,26 +183,20 @@ def partition_slice(spark: SparkSession, root: str, year: int, month: int | None
 def load_slice_with_audit(
     spark: SparkSession,
     partitions_root: str,
-    target: DataFrame,
-    target_path: str,
+    load: Callable[[DataFrame], dict[str, int]],
     audit_path: str,
     year: int,
     month: int | None,
-    pipeline_run_id: str,
     loaded_at: datetime,
 ) -> DataFrame:
-    """Upsert one slice into the target, written to ``target_path``, and append and return one audit row.
+    """Pass the loadable rows of one slice to ``load``, which returns counts, and append and return one audit row.
 
     A failure is audited, then raised.
     """
     try:
-        sliced = partition_slice(spark, partitions_root, year, month)
-        checked = load_constraints(sliced.select(*LOAD_COLUMNS))
-        loadable = checked.where(F.col("loadable")).select(*LOAD_COLUMNS)
-        hash_upsert(loadable, target, pipeline_run_id, loaded_at).write.parquet(target_path)
-        counts = upsert_counts(spark.read.parquet(target_path)).first()
-        rows_read = sliced.count()
-        quarantined = checked.where(~F.col("loadable")).count()
+        checked = load_constraints(partition_slice(spark, partitions_root, year, month).select(*LOAD_COLUMNS))
+        rows_read, quarantined = checked.agg(F.count(F.lit(1)), F.count_if(~F.col("loadable"))).first()
+        counts = load(checked.where(F.col("loadable")).select(*LOAD_COLUMNS))
         audit = (year, month, rows_read, counts["inserted"], counts["updated"], quarantined, "success", None)
         error = None
     except Exception as exc:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.casts import parse_number
 from tessera.functions.text import clean_text
 
 SPENDING_DIMENSIONS = ("region_psgc_code", "infra_year", "status_name")
@@ -106,3 +107,43 @@ def staging_metrics(tagged: DataFrame) -> DataFrame:
     found = tagged.select(F.explode(names).alias("metric"), F.lit(1).alias("value"))
     always = tagged.sparkSession.createDataFrame([(m, 0) for m in ("rows_in", "rows_staged", "rows_quarantined")], "metric string, value int")
     return found.unionByName(always).groupBy("metric").agg(F.sum("value").alias("value"))
+
+
+def _plain_text(json: Column) -> Column:
+    """The text of a JSON value: strings without quotes, null for null and blank."""
+    return clean_text(F.from_json(F.concat(F.lit('{"v":'), json, F.lit("}")), "v string")["v"])
+
+
+def portal_values(records: DataFrame) -> DataFrame:
+    """The portal's latest records (contract_id, status and budget as JSON text) with plain values."""
+    return records.select(
+        "contract_id", _plain_text(F.col("status")).alias("portal_status"), parse_number(_plain_text(F.col("budget"))).value.alias("portal_budget")
+    )
+
+
+def reconcile_portal(staged: DataFrame, quarantined: DataFrame, portal: DataFrame) -> DataFrame:
+    """Where the contracts of a run and the portal's latest records differ.
+
+    ``staged``: contract_id, status, budget_php of kept contracts. ``quarantined``: contract_id of the
+    run's other rows. ``portal``: a result of ``portal_values``. Returns one row per id with
+    outcome: portal_only, quarantined, staged_only, differs or same.
+    """
+    kept = staged.select("contract_id", F.col("status").alias("staged_status"), F.col("budget_php").alias("staged_budget"), F.lit("kept").alias("_run"))
+    others = quarantined.where("contract_id is not null").select("contract_id").distinct().join(kept, "contract_id", "left_anti")
+    run = kept.unionByName(others.withColumn("_run", F.lit("quarantined")), allowMissingColumns=True)
+    ours, theirs = F.col("staged_budget"), F.col("portal_budget")
+    close = (ours.isNull() & theirs.isNull()) | F.coalesce(F.abs(ours - theirs) <= 1e-6 * F.greatest(F.lit(1.0), F.abs(ours)), F.lit(False))
+    outcome = (
+        F.when(F.col("_run").isNull(), "portal_only").when(F.col("_run") == "quarantined", "quarantined").when(F.col("_listed").isNull(), "staged_only")
+        .when(~F.col("staged_status").eqNullSafe(F.col("portal_status")) | ~close, "differs").otherwise("same")
+    )
+    return run.join(portal.withColumn("_listed", F.lit(True)), "contract_id", "full_outer").select(
+        "contract_id", outcome.alias("outcome"), "staged_status", "portal_status", "staged_budget", "portal_budget"
+    )
+
+
+def totals_by_status(staged: DataFrame, portal: DataFrame) -> DataFrame:
+    """Contracts and total budget per status of a run and of the portal: side, status, contracts, budget."""
+    ours = staged.select(F.lit("staged").alias("side"), "status", F.col("budget_php").alias("budget"))
+    theirs = portal.select(F.lit("portal").alias("side"), F.col("portal_status").alias("status"), F.col("portal_budget").alias("budget"))
+    return ours.unionByName(theirs).groupBy("side", "status").agg(F.count(F.lit(1)).alias("contracts"), F.sum("budget").alias("budget"))

@@ -20,6 +20,7 @@ from tessera.functions.regions import region_keys
 from tessera.functions.text import clean_text, join_codes, strip
 from tessera.operators import curation as cur
 from tessera.operators import staging as st
+from tessera.operators import store
 from tessera.operators.partitioning import spread
 from tessera.operators.partitioning import stored as materialize
 from tessera.plans.frames import one_call, shared_plan
@@ -118,21 +119,30 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_plan(spark, tables_dir, "typed", lambda: st.typed_frame(latest_raw(spark, tables_dir)))
 
 
+def staged_layer(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> store.Layer:
+    """The stored staging tables of the latest run: contracts, members, quarantine, summary and tagged rows."""
+
+    def build(write) -> dict[str, DataFrame]:
+        ctx = staging_context(spark, tables_dir)
+        t = write("tagged", st.tag_rules(st.with_key_flags(typed(spark, tables_dir))))
+        return {
+            "contracts": st.staged_contracts(t, ctx), "members": st.staged_members(t, ctx), "quarantine": st.staging_quarantine(t, ctx),
+            "summary": st.staging_summary(t), "code_counts": st.code_counts(t),
+        }
+
+    def layer() -> store.Layer:
+        return store.stored_layer(spark, "staged", store.files_fingerprint(spark, f"{tables_dir}/contract_snapshot.parquet"), build, rebuild)
+
+    return shared_plan(spark, tables_dir, "staged_layer", layer)
+
+
 def tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Checkpointed: every staging output and check reads this one tagged table.
-    return shared_plan(
-        spark, tables_dir, "tagged",
-        lambda: materialize(st.tag_rules(st.with_key_flags(typed(spark, tables_dir)))),
-    )
+    return staged_layer(spark, tables_dir).table("tagged")
 
 
 def staging(spark: SparkSession, tables_dir: str) -> st.StagingResult:
-    def build():
-        ctx = staging_context(spark, tables_dir)
-        t = tagged(spark, tables_dir)
-        return st.StagingResult(t, st.staged_contracts(t, ctx), st.staged_members(t, ctx), st.staging_quarantine(t, ctx))
-
-    return shared_plan(spark, tables_dir, "staging", build)
+    layer = staged_layer(spark, tables_dir)
+    return st.StagingResult(*[layer.table(name) for name in ("tagged", "contracts", "members", "quarantine")])
 
 
 def regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,16 +153,30 @@ def aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "region_aliases")
 
 
-def curation(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> cur.CurationResult:
-    def build():
-        ctx = staging_context(spark, tables_dir)
-        result = staging(spark, tables_dir)
-        cctx = cur.CurationContext(processed_at=ctx.staged_at, as_of=as_of)
-        return cur.curate_contracts(
-            result.contracts, result.members, regions(spark, tables_dir), aliases(spark, tables_dir), cctx, materialize=materialize
+def curated_layer(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> store.Layer:
+    """The stored curation tables of the staged layer, named like the parts of ``CurationResult``."""
+
+    def build(write) -> dict[str, DataFrame]:
+        staged = staging(spark, tables_dir)
+        cctx = cur.CurationContext(processed_at=staging_context(spark, tables_dir).staged_at, as_of=as_of)
+        result = cur.curate_contracts(
+            staged.contracts, staged.members, regions(spark, tables_dir), aliases(spark, tables_dir), cctx, materialize=lambda df: write("enriched", df)
         )
+        return {name: getattr(result, name) for name in CURATED_TABLES}
+
+    def layer() -> store.Layer:
+        lookups = store.files_fingerprint(spark, *[f"{tables_dir}/{t}.parquet" for t in ("psgc_gazetteer", "region_aliases")])
+        return store.stored_layer(spark, "curated", store.digest(staged_layer(spark, tables_dir).inputs, lookups, as_of), build)
 
-    return shared_plan(spark, tables_dir, f"curation:{as_of.isoformat()}", build)
+    return shared_plan(spark, tables_dir, f"curated_layer:{as_of.isoformat()}", layer)
+
+
+CURATED_TABLES = ("contracts", "quarantine", "members", "member_quarantine", "region_table")
+
+
+def curation(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> cur.CurationResult:
+    layer = curated_layer(spark, tables_dir, as_of)
+    return cur.CurationResult(*[layer.table(name) for name in ("enriched", *CURATED_TABLES)])
 
 
 # ---------------------------------------------------------------- staging jobs

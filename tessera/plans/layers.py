@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import record_hash
 from tessera.operators import analytics as an
 from tessera.operators import curation as cur
+from tessera.operators import history as hs
 from tessera.operators import layers as ly
 from tessera.operators import loading as ld
-from tessera.plans.contracts import curation, latest_run_id, staging, staging_context
+from tessera.operators import staging as st
+from tessera.operators import store
+from tessera.operators.partitioning import spread, stored
+from tessera.plans.contracts import curated_layer, curation, latest_run_id, staged_layer, staging, staging_context
 from tessera.plans.frames import one_call, shared_plan
 from tessera.sources import files as fs
 from tessera.sources.contracts import SOURCE_COLUMNS, latest_run_scan, read_table
+from tessera.sources.contracts import contract_scan as gate_columns
 from tessera.functions.text import clean_text
 
 
@@ -42,32 +47,28 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _checked(spark, tables_dir).where(~F.col("loadable")).select("contract_id", "error_codes", "project_cost", "status_name")
 
 
-def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next target snapshot, written with the outcome of each key and, beside it, their counts."""
-
-    def build():
-        run_id, loaded_at = _run_stamp(spark, tables_dir)
-        loadable = _checked(spark, tables_dir).where(F.col("loadable")).select(*ld.LOAD_COLUMNS)
-        root = ly.new_folder(spark, "load")
-        ld.hash_upsert(loadable, read_table(spark, tables_dir, "load_target"), run_id, loaded_at).write.parquet(f"{root}/target")
-        written = spark.read.parquet(f"{root}/target")
-        ld.upsert_counts(written).write.parquet(f"{root}/counts")
-        return written
-
-    return shared_plan(spark, tables_dir, "upserted", build)
-
-
 @one_call
 def hash_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next target snapshot with an outcome per key."""
-    return _upserted(spark, tables_dir).select("contract_id", "record_hash", "pipeline_run_id", "loaded_at_utc", "outcome")
+    """What the upsert of all loadable rows into the given target does to each key. Nothing is written."""
+    run_id, loaded_at = _run_stamp(spark, tables_dir)
+    loadable = _checked(spark, tables_dir).where(F.col("loadable")).select(*ld.LOAD_COLUMNS)
+    upserted = ld.hash_upsert(loadable, read_table(spark, tables_dir, "load_target"), run_id, loaded_at)
+    return upserted.select("contract_id", "record_hash", "pipeline_run_id", "loaded_at_utc", "outcome")
 
 
 @one_call
-def load_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load rules, then the upsert of loadable rows; writes the next snapshot and the quarantine."""
-    _checked(spark, tables_dir).where(~F.col("loadable")).write.parquet(ly.new_folder(spark, "load_quarantine"))
-    return _upserted(spark, tables_dir).select("contract_id", "project_cost", "status_name", "is_delayed", "record_hash", "outcome")
+def load_contracts(spark: SparkSession, tables_dir: str, target: str = "contracts") -> DataFrame:
+    """Upsert the loadable curated rows into the stored target of that name, which earlier loads left; outcome per key.
+
+    The first load starts from the table ``load_target``. Rejected rows and the counts of the load are written beside it.
+    """
+    run_id, loaded_at = _run_stamp(spark, tables_dir)
+    checked = _checked(spark, tables_dir)
+    outcomes, counts = store.Target.named(spark, target, tables_dir).load(checked.where(F.col("loadable")).select(*ld.LOAD_COLUMNS), run_id, loaded_at)
+    root = ly.new_folder(spark, "load")
+    checked.where(~F.col("loadable")).write.parquet(f"{root}/quarantine")
+    spark.createDataFrame([counts]).write.parquet(f"{root}/counts")
+    return outcomes.select("contract_id", "project_cost", "status_name", "is_delayed", "record_hash", "outcome")
 
 
 @one_call
@@ -77,12 +78,20 @@ def target_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.target_diff(loadable, read_table(spark, tables_dir, "load_target"))
 
 
-def _partitions_root(spark: SparkSession, tables_dir: str) -> str:
-    def build():
+def partitioned_layer(spark: SparkSession, tables_dir: str) -> store.Layer:
+    """Curated contracts by start year and month. The layer's table ``place`` names their folder."""
+
+    def build(write) -> dict[str, DataFrame]:
         home = ly.run_folder(spark, tables_dir, "partitions", latest_run_id(spark, tables_dir))
-        return ly.write_partitions(spark, curation(spark, tables_dir).contracts, home)
+        return {"place": spark.createDataFrame([(ly.write_partitions(spark, curation(spark, tables_dir).contracts, home),)], "root string")}
+
+    return shared_plan(
+        spark, tables_dir, "partitioned_layer", lambda: store.stored_layer(spark, "partitioned", curated_layer(spark, tables_dir).inputs, build)
+    )
 
-    return shared_plan(spark, tables_dir, "partitions_root", build)
+
+def _partitions_root(spark: SparkSession, tables_dir: str) -> str:
+    return partitioned_layer(spark, tables_dir).table("place").first()["root"]
 
 
 @one_call
@@ -108,20 +117,50 @@ def partition_slice(spark: SparkSession, tables_dir: str, year: int | None = Non
 
 
 @one_call
-def load_partition_slice(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Load one slice into the target and return its audit row."""
+def load_partition_slice(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None, target: str = "slices") -> DataFrame:
+    """Load one slice into the stored target of that name and return its audit row. Later loads of the target build on it."""
     root = _partitions_root(spark, tables_dir)
     if year is None:
         pick = _busiest_slice(spark, root)
         year, month = pick["start_year"], pick["start_month"]
     run_id, loaded_at = _run_stamp(spark, tables_dir)
-    audit_path = ly.run_folder(spark, tables_dir, "load_audit", "slices")  # one table that every load adds to
-    row = ly.load_slice_with_audit(
-        spark, root, read_table(spark, tables_dir, "load_target"), f"{ly.new_folder(spark, 'load')}/target", audit_path, year, month, run_id, loaded_at
-    )
+    stored = store.Target.named(spark, target, tables_dir)
+    audit_path = ly.run_folder(spark, tables_dir, "load_audit", target)  # one table that every load adds to
+    row = ly.load_slice_with_audit(spark, root, lambda rows: stored.load(rows, run_id, loaded_at)[1], audit_path, year, month, loaded_at)
     return row.drop("loaded_at_utc")
 
 
+@one_call
+def refresh_contracts(spark: SparkSession, tables_dir: str, target: str = "refresh") -> DataFrame:
+    """Bring the staged, curated and partitioned layers and the stored target up to date with the latest raw run.
+
+    A step whose input has not changed since it finished is ``unchanged`` and writes nothing. When a
+    step fails, the next refresh goes on from there. One row per step with its row counts.
+    """
+    staged, curated, parts = (layer(spark, tables_dir) for layer in (staged_layer, curated_layer, partitioned_layer))
+    stored = store.Target.named(spark, target, tables_dir)
+
+    def load(write) -> dict[str, DataFrame]:
+        checked = _checked(spark, tables_dir)
+        loadable = checked.where(F.col("loadable")).select(*ld.LOAD_COLUMNS)
+        _, counts = stored.load(loadable, *_run_stamp(spark, tables_dir))
+        amiss = ld.target_diff(loadable, stored.rows()).where("severity = 'FAIL'").count()
+        if amiss:
+            raise RuntimeError(f"{amiss} loadable contracts are not in the target as they should be")
+        return {"quarantine": checked.where(~F.col("loadable")), "counts": spark.createDataFrame([counts])}
+
+    loaded = store.stored_layer(spark, "loaded", store.digest(curated.inputs, stored.home), load)
+    steps = [("stage", staged, staged), ("curate", curated, curated), ("partition", parts, None), ("load", loaded, loaded)]
+    kept = {"stage": staged.table("contracts").count(), "curate": curated.table("contracts").count()}
+    rows = []
+    for step, layer, rejects in steps:
+        rejected = rejects.table("quarantine").count() if rejects else 0
+        own = kept[step] if step in kept else kept["curate"] - rejected
+        rows.append((step, own + rejected, own, rejected, "complete" if layer.new else "unchanged"))
+    store.note_refresh(spark, tables_dir, latest_run_id(spark, tables_dir), {step: layer for step, layer, _ in steps})
+    return spark.createDataFrame(rows, "step string, rows_in long, rows_kept long, rows_quarantined long, status string")
+
+
 @one_call
 def layer_publish(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Publish the staging tables of the latest run with a manifest written last; a finished run is left alone."""
@@ -135,21 +174,31 @@ def layer_publish(spark: SparkSession, tables_dir: str, rebuild: bool = False) -
 
 @one_call
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row accounting from raw through staged, curated and partitioned layers."""
-    raw = latest_run_scan(read_table(spark, tables_dir, "contract_snapshot")).count()
-    stage, curated = staging(spark, tables_dir), curation(spark, tables_dir)
-    staged, kept = stage.contracts.count(), curated.contracts.count()
-    partitioned = spark.read.parquet(f"{_partitions_root(spark, tables_dir)}/manifest").agg(F.sum("rows")).first()[0] or 0
-    counts = [
-        ("raw_to_staged", raw, staged + stage.quarantine.count()),
-        ("staged_to_curated", staged, kept + curated.quarantine.count()),
-        ("curated_to_partitions", kept, partitioned),
-    ]
-    raw_run = latest_run_id(spark, tables_dir)
-    staged_run, curated_run = (t.agg(F.max("raw_run_id")).first()[0] for t in (stage.contracts, curated.contracts))
+    """Whether the layers of the last refresh agree in rows, and belong to the latest raw run.
+
+    Only stored layers are read. Tables that were never refreshed are refreshed first. Partitions made from
+    another curated layer than the last one warn; without any their check is skipped.
+    """
+    layers = store.last_refresh(spark, tables_dir)
+    if layers is None:
+        refresh_contracts(spark, tables_dir)
+        layers = store.last_refresh(spark, tables_dir)
+    staged, curated, parts = (layers.get(step) for step in ("stage", "curate", "partition"))
+    raw, raw_run = latest_run_scan(read_table(spark, tables_dir, "contract_snapshot")).count(), latest_run_id(spark, tables_dir)
+    kept = {id(layer): layer.table("contracts").count() for layer in (staged, curated)}
+    counts = [(name, before, kept[id(layer)] + layer.table("quarantine").count()) for name, before, layer in (
+        ("raw_to_staged", raw, staged), ("staged_to_curated", kept[id(staged)], curated),
+    )]
+    out = [(name, "PASS" if expected == actual else "FAIL", expected, actual) for name, expected, actual in counts]
+    if parts is None:
+        out.append(("curated_to_partitions", "SKIP", kept[id(curated)], None))
+    else:
+        rows = spark.read.parquet(f"{parts.table('place').first()['root']}/manifest").agg(F.sum("rows")).first()[0] or 0
+        stale = parts.inputs != store.digest(store.RULES, curated.inputs)
+        out.append(("curated_to_partitions", "WARN" if stale else "PASS" if rows == kept[id(curated)] else "FAIL", kept[id(curated)], rows))
+    staged_run, curated_run = (layer.table("contracts").agg(F.max("raw_run_id")).first()[0] for layer in (staged, curated))
     # A layer without rows has no run of its own.
     runs = [("staged_from_latest_raw", staged_run in (raw_run, None)), ("curated_from_latest_staged", curated_run in (staged_run, None))]
-    out = [(name, "PASS" if expected == actual else "FAIL", expected, actual) for name, expected, actual in counts]
     out += [(name, "PASS" if latest else "FAIL", None, None) for name, latest in runs]
     return spark.createDataFrame(out, "check_name string, status string, expected long, actual long")
 
@@ -206,6 +255,28 @@ def snapshot_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select(F.col("_id").alias("contract_id"), change.alias("change"))
 
 
+@one_call
+def contract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contract's versions over all raw runs, one for each change of a tracked value.
+
+    The versions that a run opens are stored. They are found again as long as that run and those before it
+    are unchanged, so a new latest run only adds to them.
+    """
+    raw = gate_columns(read_table(spark, tables_dir, "contract_snapshot"))
+    row = F.xxhash64(*SOURCE_COLUMNS).cast("decimal(38,0)")
+    runs = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest")).orderBy("run_id").collect()  # one row per run
+    versions, inputs = None, ""
+    for run in runs:
+        def build(write, run_id=run["run_id"], before=versions) -> dict[str, DataFrame]:
+            tagged = stored(st.tagged_run(spread(latest_run_scan(raw, run_id))).select("contract_id", "_errors", *hs.TRACKED))
+            return {"versions": hs.new_versions(before, st.kept_rows(tagged), run_id)}
+
+        layer = store.stored_layer(spark, "history", store.digest(inputs, *run), build)
+        inputs, own = layer.inputs, layer.table("versions")
+        versions = own if versions is None else versions.unionByName(own)
+    return hs.closed_versions(versions)
+
+
 @one_call
 def format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write curated contracts in four formats, read each back whole and filtered, report rows and bytes."""
@@ -267,11 +338,10 @@ def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @one_call
 def ingest_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admit checksum-verified payloads to an append-only raw table; outcome per payload."""
-    root = ly.new_folder(spark, "raw_layer")
-    landed = read_table(spark, tables_dir, "landed_files")
-    manifest = read_table(spark, tables_dir, "file_manifest")
-    out = fs.admit_payloads(landed, manifest, f"{root}/payloads", f"{root}/manifest")
+    """Admit checksum-verified payloads to the append-only raw table of this folder's files; outcome per payload."""
+    root = store.store_root(spark, "raw_files", store.digest(tables_dir))
+    landed, manifest = (read_table(spark, tables_dir, name) for name in ("landed_files", "file_manifest"))
+    out = fs.admit_payloads(landed, manifest, store.read_if_there(spark, f"{root}/manifest"), f"{root}/payloads", f"{root}/manifest")
     return out.select("file_id", "source_name", "run_id", "sha256", "bytes", "outcome")
 
 

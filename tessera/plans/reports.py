@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.text import clean_text
 from tessera.operators import groups
 from tessera.operators import reports as rp
 from tessera.operators import staging as st
+from tessera.operators.layers import new_folder
+from tessera.operators.nearby import nearest_of_kind
 from tessera.operators.partitioning import spread
-from tessera.plans.contracts import curation, latest_run_id, materialize, raw_snapshot
+from tessera.plans.contracts import curation, latest_run_id, materialize, raw_snapshot, staging
 from tessera.plans.frames import one_call
 from tessera.plans.pages import json_page_totals, page_records
 from tessera.sources.contracts import SOURCE_COLUMNS, contract_scan, latest_run_scan, read_table
+from tessera.streaming.pages import latest_records
 
 
 @one_call
@@ -43,3 +48,21 @@ def staging_summary_metrics(spark: SparkSession, tables_dir: str, run_id: str |
     """Row and code counts of one staging run, by default the latest; an absent run is an error."""
     run = latest_run_scan(raw_snapshot(spark, tables_dir), run_id or latest_run_id(spark, tables_dir))
     return rp.staging_metrics(st.tagged_run(spread(run)))
+
+
+@one_call
+def reconcile_portal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged contracts against the portal's latest records. Totals per status are written beside the result."""
+    staged = staging(spark, tables_dir)
+    portal = materialize(rp.portal_values(latest_records(read_table(spark, tables_dir, "api_pages"))))
+    rp.totals_by_status(staged.contracts, portal).write.parquet(new_folder(spark, "portal_totals"))
+    return rp.reconcile_portal(staged.contracts, staged.quarantine.select(clean_text("contractId").alias("contract_id")), portal)
+
+
+@one_call
+def nearest_same_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each contract located in the country, the nearest other one for the same type of work."""
+    inside = F.col("latitude").between(*st.LATITUDE_RANGE) & F.col("longitude").between(*st.LONGITUDE_RANGE)
+    located = staging(spark, tables_dir).contracts.where(inside & F.col("infra_type").isNotNull())
+    places = located.select(F.col("contract_id").alias("id"), F.col("infra_type").alias("kind"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    return nearest_of_kind(places, materialize).toDF("contract_id", "infra_type", "nearest_contract_id", "distance_km")

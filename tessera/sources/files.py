@@ -86,14 +86,19 @@ def classify_payloads(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def admit_payloads(landed: DataFrame, manifest: DataFrame, raw_table: str, manifest_table: str) -> DataFrame:
+def admit_payloads(landed: DataFrame, manifest: DataFrame, known: DataFrame | None, raw_table: str, manifest_table: str) -> DataFrame:
     """Append stored payloads with provenance to ``raw_table`` and one entry each to ``manifest_table``.
 
-    Rejected and unchanged payloads write nothing, so rerunning on the job's own output
-    (its manifest now holding every stored hash) stores nothing new. Returns the outcomes.
+    ``known``: what ``manifest_table`` held before, if anything. Its payloads are not written
+    again, so a second run on the same files writes nothing. Returns the outcomes, which
+    tell what ``landed`` and ``manifest`` alone say.
     """
     outcomes = classify_payloads(landed, manifest).persist()
     stored = outcomes.where(F.col("outcome") == "stored")
+    if known is not None:
+        stored = stored.join(known.select("source_name", "sha256"), ["source_name", "sha256"], "left_anti")
+    if stored.isEmpty():
+        return outcomes
     payloads = stored.join(landed.select("file_id", "content"), "file_id")
     payloads.select(
         "source_name", "run_id", "relative_path", "url", "status_code", "fetched_at", "sha256", "bytes", "content"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text
-from tessera.sources.pages import page_records
+from tessera.sources.pages import page_records, record_leaves
 
 KEYED_COLUMNS = ("contract_id", "budget", "status", "run_id", "fetched_at", "page_id", "record_position")
 
@@ -23,11 +23,12 @@ def latest_records(pages: DataFrame) -> DataFrame:
     """Per trimmed non-empty contract id, the record of the latest (fetched_at, page_id, position)."""
     recs = page_records(pages).where(F.col("page_kind") == "records")
     recs = recs.join(pages.select("page_id", "run_id", "fetched_at"), "page_id")
-    mv = F.from_json("record_raw", "map<string,variant>")
+    leaves = F.map_filter(record_leaves("record_raw"), lambda name, _: name.isin("budget", "status"))
+    recs = recs.withColumn("_leaves", leaves)
     rows = recs.select(
         clean_text("contract_id").alias("contract_id"),
-        F.to_json(mv["budget"]).alias("budget"),
-        F.to_json(mv["status"]).alias("status"),
+        F.try_element_at("_leaves", F.lit("budget")).alias("budget"),
+        F.try_element_at("_leaves", F.lit("status")).alias("status"),
         "run_id", "fetched_at", "page_id", "record_position",
     ).where(F.col("contract_id").isNotNull())
     order = F.struct("fetched_at", "page_id", "record_position")
