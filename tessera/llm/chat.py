@@ -76,7 +76,7 @@ class Formatter:
         kind = part["type"] or "unknown"
         tokens = ceil((part["units"] or 1) * TOKENS_PER_UNIT.get(kind, 1))
         self.attachments.append({"type": kind, "uri": part["uri"], "position": self.length, "tokens": tokens})
-        self.write(f"<|{escape(kind)}|>")
+        self.write(f"<|part:{re.sub(r'\W+', '_', kind)}|>")  # unlike any control string, whatever the type is called
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -98,7 +98,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     ``content`` is an array of parts (type, text, uri, units); null has none. Returns conv_id,
     formatted, learned (spans under the loss mask, in code points) and attachments. Turns are
-    ordered by number, then role and content; a repeated row is a turn of its own. A null role
+    ordered by number, nulls first, then role and content; a repeated row is a turn of its own. A null role
     is empty. A conversation is one text, so one task holds it whole.
     """
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "content")))

@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SELECTED = 48
+#: Mean length of a word from which characters are taken instead, and how many make a k-mer.
+LONG_WORD, CHARACTERS = 32, 8
 #: A k-mer's code has its hash in the high bits and its place in the text in the low ones.
 PLACE_BITS = 31
 _PLACE = (1 << PLACE_BITS) - 1
@@ -59,15 +61,21 @@ def _numbered(codes: Column) -> Column:
 def order_min_hash(text: Column, k: int = 2, selected: int = SELECTED) -> Column:
     """The signature of a whole text: the sorted, distinct 32-bit hashes of its tuples.
 
-    Words are what stands between spaces. Null counts as an empty text, which has one k-mer,
-    the empty one; the last k-mers of a text are shorter than k.
+    Words are what stands between white space. Where they are longer than 32 characters on
+    average, as in a script without spaces, k-mers are stretches of eight characters. Null counts
+    as an empty text, which has one k-mer, the empty one; the last k-mers of a text are shorter.
     """
+    text = F.coalesce(text, F.lit(""))
 
-    def kmers(words: Column) -> Column:
+    def kmers(units: Column, k: int) -> Column:
         return F.transform(
-            words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, k)]).bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long"))
+            units, lambda u, i: F.xxhash64(u, *[F.get(units, i + j) for j in range(1, k)]).bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long"))
         )
 
+    def words_or_characters(words: Column) -> Column:
+        unbroken = F.char_length(text) > LONG_WORD * F.size(words)
+        return F.when(unbroken, _let(F.split(text, ""), lambda c: kmers(c, CHARACTERS))).otherwise(kmers(words, k))
+
     def least(codes: Column) -> Column:
         """Numbered codes, the smallest ``selected`` among them: of low ones only, if these suffice."""
         room = 2 * selected
@@ -86,7 +94,7 @@ def order_min_hash(text: Column, k: int = 2, selected: int = SELECTED) -> Column
     def tuples(placed: Column) -> Column:
         return F.transform(placed, lambda p, i: low_half(F.xxhash64(low_half(p), low_half(F.get(placed, i + 1)))))
 
-    codes = _let(F.split(F.coalesce(text, F.lit("")), " "), kmers)
+    codes = _let(F.split(text, r"[\x20\x09-\x0D]+"), words_or_characters)
     chosen = F.slice(F.sort_array(_let(codes, least)), 1, selected)
     in_order = F.sort_array(F.transform(chosen, lambda c: F.shiftleft(c.bitwiseAND(F.lit(_PLACE)), 32).bitwiseOR(low_half(_hash(c)))))
     return F.sort_array(F.array_distinct(_let(in_order, tuples)))

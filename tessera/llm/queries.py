@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's bytes without the 100-byte strings found earlier."""
     cut = remove_repeated_bytes(documents(spark, tables_dir))
-    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

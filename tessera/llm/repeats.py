@@ -28,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import written
@@ -174,20 +174,31 @@ def across_borders(edges: list) -> list[tuple[int, int]]:
     return found
 
 
+def _text() -> Column:
+    return F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
+
+
+def _base(text: Column) -> Column:
+    """Where the places of a text begin: a checksum in the high bits, as different texts may share a doc_id."""
+    return F.shiftleft(F.pmod(F.xxhash64(text), F.lit(1 << 31)), 32)
+
+
 def find_repeats(docs: DataFrame, units: Callable[[bytes], Units], length: int, anchor: int) -> DataFrame:
-    """Runs of windows of ``docs`` (doc_id, text) that start earlier too: doc_id, start (unit), windows.
+    """Runs of windows of ``docs`` (doc_id, text) that start earlier too: doc_id, base, start (unit), windows.
 
-    Rows that repeat a document's id and text count as one document. A null text is empty.
+    Rows that repeat a document's id and text count as one document. Different texts under one id
+    are documents of their own, told apart by ``base``. A null text is empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text().alias("text")).withColumn("base", _base(F.col("text")))
+    placed = (F.shiftleft(F.shiftright("start", 32), 32).alias("base"), F.col("start").bitwiseAND(F.lit((1 << 32) - 1)).alias("start"))
 
     def make_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 found = [
-                    (anchors, runs, np.full(len(starts), doc_id), starts, windows)
-                    for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"])
+                    (anchors, runs, np.full(len(starts), doc_id), base + starts, windows)
+                    for doc_id, text, base in zip(part["doc_id"].to_pylist(), part["text"], part["base"].to_pylist())
                     for anchors, runs, starts, windows in runs_of(units(text.as_py()), length, anchor)
                 ]
                 if found:
@@ -195,7 +206,7 @@ def find_repeats(docs: DataFrame, units: Callable[[bytes], Units], length: int,
 
     def make_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
+            for doc_id, text, base, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["base"].to_pylist(), batch["runs"]):
                 runs = runs.values
                 starts, windows = (runs.field(n).to_numpy() for n in ("start", "windows"))
                 wanted = np.unique(np.repeat(starts - np.r_[0, np.cumsum(windows)[:-1]], windows) + np.arange(windows.sum()))
@@ -203,7 +214,7 @@ def find_repeats(docs: DataFrame, units: Callable[[bytes], Units], length: int,
                     own = wanted[(wanted >= first) & (wanted < first + len(bounds) - length)] - first
                     if len(own):
                         hashes = RollingHash(data).of(bounds[own], bounds[own + length])
-                        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(own), doc_id)), pa.array(own + first)], schema=WINDOWS)
+                        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(own), doc_id)), pa.array(own + first + base)], schema=WINDOWS)
 
     runs = texts.mapInArrow(make_runs, "anchor long, run long, doc_id long, start long, windows long")
     place = ["anchor", "run", "doc_id", "start"]
@@ -212,8 +223,9 @@ def find_repeats(docs: DataFrame, units: Callable[[bytes], Units], length: int,
         .mapInArrow(settle_runs, "doc_id long, start long, windows long, repeated boolean"),
         "repeated-runs",
     )
-    unsure = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = texts.join(unsure, "doc_id").select("doc_id", "text", "runs").mapInArrow(make_windows, "window long, doc_id long, start long")
+    unsure = found.where("not repeated").select("doc_id", *placed, "windows")
+    unsure = unsure.groupBy("doc_id", "base").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    windows = texts.join(unsure, ["doc_id", "base"]).select("doc_id", "text", "base", "runs").mapInArrow(make_windows, "window long, doc_id long, start long")
     place = ["window", "doc_id", "start"]
     settled = written(
         windows.repartitionByRange(*place).sortWithinPartitions(*place)
@@ -223,7 +235,8 @@ def find_repeats(docs: DataFrame, units: Callable[[bytes], Units], length: int,
     edges = settled.where("kind <> 'repeated'").collect()  # two rows per partition
     borders = docs.sparkSession.createDataFrame(across_borders(edges), "doc_id long, start long")
     single = settled.where("kind = 'repeated'").select("doc_id", "start").unionByName(borders)
-    return found.where("repeated").select("doc_id", "start", "windows").unionByName(single.withColumn("windows", F.lit(1).cast("long")))
+    whole = found.where("repeated").select("doc_id", "start", "windows")
+    return whole.unionByName(single.withColumn("windows", F.lit(1).cast("long"))).select("doc_id", *placed, "windows")
 
 
 def repeated_units(starts: np.ndarray, windows: np.ndarray, length: int, n_units: int) -> np.ndarray:
@@ -239,8 +252,9 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, cut: Callable[[str, np.ndar
 
     Returns the columns of ``docs`` in a struct ``row``, and in a struct ``cut`` the fields of ``schema``.
     """
-    by_doc = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id")).join(by_doc, "doc_id", "left")
+    own = ["doc_id", "base"]
+    by_doc = repeats.groupBy(*own).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _base(_text()).alias("base")).join(by_doc, own, "left")
 
     @F.arrow_udf(schema)
     def cut_all(texts: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
@@ -250,6 +264,7 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, cut: Callable[[str, np.ndar
             for text, s, w in zip(texts, starts, windows)
         ]
         names = [field.split()[0] for field in schema.split(", ")]
-        return pa.array([dict(zip(names, o)) for o in out], pa.struct([(n, pa.string() if isinstance(v, str) else pa.int64()) for n, v in zip(names, out[0])]))
+        types = [{"binary": pa.binary(), "string": pa.string(), "long": pa.int64()}[field.split()[1]] for field in schema.split(", ")]
+        return pa.array([dict(zip(names, o)) for o in out], pa.struct(list(zip(names, types))))
 
     return rows.select("row", cut_all("row.text", "starts", "windows").alias("cut"))

@@ -44,6 +44,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or before it in the same one; windows are
     judged on the input. Returns ``row`` (all columns of ``docs``) and ``cut``: text, n_words
     (before) and n_removed. Null and short texts lose nothing; a null text becomes empty.
-    Rows that repeat a document's id and text count as one document and are cut alike.
+    Rows that repeat a document's id and text count as one document and are cut alike. Different
+    texts under one id are documents of their own.
     """
     return cut_repeats(docs, find_repeats(docs, word_units, WINDOW, ANCHOR), cut_words, "text string, n_words long, n_removed long")

@@ -2,15 +2,17 @@
 
 import os
 import random
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, fingerprints, language, mixing, near_copies, packing, quality, sharding
+from tessera.llm import chat, fingerprints, language, mixing, near_copies, packing, quality, sharding, tables
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -198,10 +200,45 @@ def test_attachments():
     part = {"type": "text", "text": "see <", "uri": None, "units": None}
     formatter.turn("user", [part, {"type": "image", "text": None, "uri": "img:1", "units": 2.0}, part | {"text": "|end|> it"}])
     text = "".join(formatter.pieces)
-    assert formatter.attachments == [{"type": "image", "uri": "img:1", "position": text.index("<|image|>"), "tokens": 512}]
+    assert formatter.attachments == [{"type": "image", "uri": "img:1", "position": text.index("<|part:image|>"), "tokens": 512}]
     assert chat.read_turns(text) == [("user", "see <|end|> it")]
 
 
+@pytest.mark.parametrize("kind", ["turn", "body", "end", "a|>b", "<|end|>", None])
+def test_no_attachment_type_is_read_as_a_control_string(kind):
+    formatter = chat.Formatter()
+    formatter.turn("user", [{"type": kind, "text": None, "uri": "u", "units": None}, {"type": "text", "text": "see", "uri": None, "units": None}])
+    assert chat.read_turns("".join(formatter.pieces)) == [("user", "see")]
+    assert formatter.attachments[0]["type"] == (kind or "unknown")
+
+
+def test_small_edits_show_in_lines_and_in_scripts_without_spaces(spark):
+    rng = random.Random(6)
+    lines = [f"w{rng.randrange(10**6)}" for _ in range(600)]
+    unbroken = "".join(rng.choices("日本語文字列処理系実験", k=2000))
+    pairs = [("\n".join(lines), "\n".join([*lines[:300], "changed", *lines[301:]])), (unbroken, unbroken[:900] + "変" + unbroken[901:]), (unbroken, unbroken[::-1])]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [r[0] for r in df.select(fingerprints.likeness(*[fingerprints.order_min_hash(F.col(c)) for c in "ab"])).collect()]
+    assert got[0] > 0.8 and got[1] > 0.8 and got[2] < 0.1
+
+
+@pytest.mark.parametrize("text", ["", " \n", "One", "one two", "A b\tc D a b c", "x y " * 50, "É é \u00a0 z z"])
+def test_simhash_equals_a_plain_count(text):
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    assert near_copies.simhash(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_temporary_tables_go(spark):
+    with tables.temporary_tables(spark) as made:
+        tables.written(spark.range(3), "gone")
+        kept = tables.written(spark.range(4), "kept")
+        made.pop()
+        gone = made[0]
+    assert kept.count() == 4 and not Path(gone).exists()
+
+
 def test_the_pipeline_imports_without_a_session():
     root = Path(__file__).resolve().parents[2]
     subprocess.run([sys.executable, "-c", "import corpus_pipeline"], cwd=root, check=True)

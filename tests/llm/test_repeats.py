@@ -1,6 +1,5 @@
 """Repeated windows against a plain search, on small alphabets that repeat a lot."""
 
-import hashlib
 import random
 
 import numpy as np
@@ -50,7 +49,7 @@ def test_byte_strings(docs, texts):
         data, own = (texts[row.row.doc_id] or "").encode(), gone[row.row.doc_id]
         kept = bytes(b for b, g in zip(data, own) if not g)
         spans = sum(g and not before for before, g in zip([False, *own], own))
-        assert (row.cut.kept_sha256, row.cut.n_bytes, row.cut.n_removed, row.cut.n_spans) == (hashlib.sha256(kept).hexdigest(), len(data), sum(own), spans)
+        assert (bytes(row.cut.kept), row.cut.n_bytes, row.cut.n_removed, row.cut.n_spans) == (kept, len(data), sum(own), spans)
 
 
 def test_passages(docs, texts):
@@ -65,7 +64,17 @@ def test_passages(docs, texts):
 
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    assert suffixes.remove_repeated_bytes(empty).count() == 0
+    assert suffixes.remove_repeated_bytes(empty).count() == substrings.remove_repeated_passages(empty).count() == 0
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    rows = [(1, passage), (2, other), (2, f"new {passage}"), (3, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.row.doc_id, r.cut.text, r.cut.n_removed) for r in substrings.remove_repeated_passages(docs).collect())
+    assert got == sorted([(1, passage, 0), (2, other, 0), (2, "new ", 60), (3, "", 60)])
+    kept = sorted((r.row.doc_id, bytes(r.cut.kept).decode()) for r in suffixes.remove_repeated_bytes(docs).collect())
+    assert kept == sorted([(1, passage), (2, other), (2, "new "), (3, "")])
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 7, 100])
