@@ -11,7 +11,7 @@ from tessera.llm.near_copies import group_near_copies
 from tessera.llm.packing import pack
 from tessera.llm.queries import documents, held_out, tokenizer_path
 from tessera.llm.substrings import remove_repeated_passages
-from tessera.llm.tables import written
+from tessera.llm.tables import temporary_tables, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``; each result is written before the next stage."""
-    docs = documents(spark, tables_dir)
+    """Apply all stages to the documents of ``tables_dir``; each result is written before the next stage.
+
+    Only the last result stays. What a stage wrote on its way goes when it ends, and its result
+    when the next one has read it.
+    """
+    docs, kept = documents(spark, tables_dir), []
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), f"stage-{name}")
+        with temporary_tables(spark) as made:
+            made += kept  # what this stage reads
+            docs = written(stage(spark, docs, tables_dir), f"stage-{name}")
+            kept = [made.pop()]
     return docs
