@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.functions.text import WHITE_SPACE, col_of, normalise
+from tessera.functions.text import col_of, normalise
 
-# "REGION <roman numeral>" with an optional -A/-B suffix, as a whole word.
-ROMAN_REGION = r"\bREGION\s+([IVX]+(?:-[AB])?)\b"
-BRACKETED = r"\(([^)]*)\)"
+
+def _numbered_region(name: Column) -> Column:
+    """``REGION`` with the Roman numeral in the next word, and its ``-A`` or ``-B``; null without one."""
+    words = F.split(name, " ")
+    numerals = F.transform(words, lambda word, i: F.when(F.get(words, i - 1).rlike(r"\bREGION$"), F.regexp_extract(word, r"^([IVX]+(-[AB])?)\b", 1)))
+    return F.concat(F.lit("REGION "), F.get(F.filter(numerals, lambda n: n != ""), F.lit(0)))
 
 
 def region_keys(text: Column | str) -> Column:
-    """Distinct keys of a name: the Roman-numeral region key, the name without brackets,
-    and each non-blank bracketed part; all normalised, so case and spacing never matter."""
-    norm = normalise(col_of(text))
-    roman = F.regexp_extract(norm, ROMAN_REGION, 1)
-    roman_key = F.when(roman != "", F.concat(F.lit("REGION "), roman))
-    base = normalise(F.regexp_replace(norm, r"\([^)]*\)", " "))
-    inner = F.transform(F.regexp_extract_all(norm, F.lit(BRACKETED), F.lit(1)), lambda p: normalise(p))
-    keys = F.concat(F.array(roman_key, base), inner)
-    return F.when(norm.isNotNull(), F.array_distinct(F.filter(keys, lambda k: k.isNotNull() & (k != ""))))
-
-
-__all__ = ["ROMAN_REGION", "WHITE_SPACE", "region_keys"]
+    """The distinct keys that a name can be matched by; case and spacing don't change them.
+
+    A name like ``Region IV-A (Eastmarch)`` has up to three kinds: its number, its text
+    outside brackets, and each text in brackets.
+    """
+    name = normalise(col_of(text))
+    # Cut at every opening bracket: all pieces but the first begin in brackets, if these are closed.
+    pieces = F.split(name, r"\((?=[^)]*\))")
+    inside = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), lambda piece: F.substring_index(piece, ")", 1))
+    outside = F.transform(pieces, lambda piece, i: F.when(i == 0, piece).otherwise(F.substr(piece, F.locate(")", piece) + 1)))
+    keys = F.concat(F.array(_numbered_region(name)), F.transform(F.concat(F.array(F.array_join(outside, " ")), inside), normalise))
+    return F.when(name.isNotNull(), F.array_distinct(F.filter(keys, lambda key: key != "")))

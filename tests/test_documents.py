@@ -122,17 +122,14 @@ def test_flatten_aligns_to_first_batch(spark):
     assert got[(1, "location.geo.lat")] == "1.5" and got[(2, "budget")] is None and got[(2, "location.region")] == '"Y"'
 
 
-def test_delay_analysis_has_all_its_parts(spark, small_dir, monkeypatch):
-    # Made-up figures stand in for a trained model and for regions with enough contracts.
+def test_delay_analysis_writes_all_its_parts(spark, small_dir, monkeypatch, tmp_path):
+    # Made-up figures stand in for a trained model.
     scored = spark.createDataFrame([(0.75, 0.5, 0.25, "good")], "roc_auc double, balanced_accuracy double, positive_rate double, band string")
-    regions = spark.createDataFrame([("Region I", 40, 0.5)], "region string, contracts long, delay_rate double")
     monkeypatch.setattr(documents, "model_metrics", lambda *_: scored)
-    monkeypatch.setattr(documents.an, "delay_rate_by_region", lambda *_: regions)
-    rows = documents.analyze_delays(spark, small_dir).collect()
-    got = {r.metric: r.value for r in rows}
-    assert len(got) == len(rows) and {"ongoing", "delayed", "delay_rate_pct", "median_cost_ratio"} < got.keys()
-    assert (got["delay_rate_by_region.delay_rate.Region I"], got["model_metrics.roc_auc"]) == (0.5, 0.75)
-    for r in documents.per_capita(spark, small_dir).collect():
-        assert got[f"per_capita.delayed_per_100k.{r.psgc_code}"] == r.delayed_per_100k
-    for r in documents.region_extremes(spark, small_dir).collect():
-        assert got[f"region_extremes.{r.measure}.{r.psgc_name}"] == r.value
+    monkeypatch.setattr(documents, "new_folder", lambda *_: str(tmp_path / "analysis"))
+    got = {r.metric: r.value for r in documents.analyze_delays(spark, small_dir).collect()}
+    assert got.keys() == {"ongoing", "delayed", "delay_rate_pct", "median_cost_delayed", "median_cost_not_delayed", "median_cost_ratio"}
+    parts = {name: spark.read.parquet(str(tmp_path / "analysis" / name)) for name in ("per_capita", "region_extremes", "delay_rate_by_region", "model_metrics")}
+    assert parts["model_metrics"].first().roc_auc == 0.75
+    for name in ("per_capita", "region_extremes"):
+        assert sorted(parts[name].collect()) == sorted(getattr(documents, name)(spark, small_dir).collect())

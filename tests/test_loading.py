@@ -1,54 +1,56 @@
-"""Load rules, hash upsert and target diff on made-up rows."""
+"""Load rules, upserts and the target diff, on made-up rows that differ in one value each."""
 
-from datetime import date, datetime
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import loading as ld
+from tessera.operators import loading
 
 SCHEMA = (
     "contract_id string, project_cost double, physical_accomplishment double, start_date date, infra_year bigint, "
     "is_delayed boolean, status_name string, record_hash string"
 )
-H = "a" * 64
-
-
-def test_load_rules_in_fixed_order(spark):
-    rows = [
-        ("A", 1.0, 10.0, None, None, False, "Completed", H),
-        ("A", 1.0, 10.0, None, None, False, "Completed", H),
-        ("B", 1.0, 10.0, None, None, False, None, H),
-        ("C", 1.0, 150.0, None, None, False, "Completed", "XYZ"),
-        ("D", -5.0, None, date(2021, 3, 15), 2021, False, "On-Going", H),
-        ("E", None, None, None, None, False, "Completed", H),
-        (" ", 1.0, 1.0, None, None, False, "Completed", H),
-    ]
-    out = {r["contract_id"]: r for r in ld.load_constraints(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert out["B"]["error_codes"] == "Q_LOAD_MISSING_STATUS"
-    assert out["C"]["error_codes"] == "Q_LOAD_PROGRESS_OUT_OF_RANGE|Q_LOAD_BAD_RECORD_HASH"
-    assert out["D"]["error_codes"] == "Q_LOAD_NEGATIVE_PROJECT_COST"
-    assert out["E"]["loadable"] is True
-    assert out[" "]["error_codes"] == "Q_LOAD_MISSING_CONTRACT_ID"
-    dup = ld.load_constraints(spark.createDataFrame(rows, SCHEMA)).where(F.col("contract_id") == "A").collect()
-    assert [r["error_codes"] for r in dup] == ["Q_LOAD_DUPLICATE_CONTRACT_ID"] * 2
-
-
-def test_upsert_is_idempotent_and_hash_guarded(spark):
-    batch = spark.createDataFrame(
-        [(k, 1.0, 1.0, None, None, False, "Completed", h) for k, h in (("K1", H), ("K2", "b" * 64), ("K3", "c" * 64))], SCHEMA
-    )
-    empty = spark.createDataFrame([], SCHEMA + ", pipeline_run_id string, loaded_at_utc timestamp")
-    first = ld.hash_upsert(batch, empty, "run1", datetime(2026, 1, 1))
-    assert sorted(r["outcome"] for r in first.collect()) == ["inserted"] * 3
-    target = first.drop("outcome")
-    second = ld.hash_upsert(batch, target, "run2", datetime(2026, 1, 2))
-    assert sorted(r["outcome"] for r in second.collect()) == ["unchanged"] * 3
-    assert {r["pipeline_run_id"] for r in second.collect()} == {"run1"}
-    tampered = target.withColumn("record_hash", F.when(F.col("contract_id") == "K2", F.lit("f" * 64)).otherwise(F.col("record_hash")))
-    tampered = tampered.unionByName(target.where(F.col("contract_id") == "K1").withColumn("contract_id", F.lit("OLD")))
-    third = {r["contract_id"]: r for r in ld.hash_upsert(batch, tampered, "run3", datetime(2026, 1, 3)).collect()}
-    assert third["K2"]["outcome"] == "updated" and third["K2"]["pipeline_run_id"] == "run3"
-    assert third["OLD"]["outcome"] == "kept"
-    assert third["K1"]["outcome"] == "unchanged"
-    diff = {r["contract_id"]: r["problem"] for r in ld.target_diff(batch, tampered).collect()}
-    assert diff == {"K2": "hash_differs", "OLD": "extra_in_target"}
+SOUND = {"contract_id": "sound", "project_cost": 0.0, "physical_accomplishment": 100.0, "status_name": "Terminated", "record_hash": "0f" * 32}
+
+
+def rows(spark, *changes):
+    names = [field.split()[0] for field in SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple((SOUND | c).get(n) for n in names) for c in changes], SCHEMA)
+
+
+@pytest.mark.parametrize(
+    ("change", "codes"),
+    [
+        ({}, None),
+        ({"project_cost": None, "physical_accomplishment": None}, None),
+        ({"contract_id": "\t "}, "MISSING_CONTRACT_ID"),
+        ({"project_cost": -0.01}, "NEGATIVE_PROJECT_COST"),
+        ({"physical_accomplishment": 100.5}, "PROGRESS_OUT_OF_RANGE"),
+        ({"status_name": " "}, "MISSING_STATUS"),
+        ({"record_hash": "0F" * 32}, "BAD_RECORD_HASH"),
+        ({"record_hash": None, "contract_id": None, "status_name": None}, "MISSING_CONTRACT_ID MISSING_STATUS BAD_RECORD_HASH"),
+    ],
+)
+def test_rules(spark, change, codes):
+    row = loading.load_constraints(rows(spark, change)).first()
+    assert row.error_codes == (codes and "|".join(f"Q_LOAD_{c}" for c in codes.split())) and row.loadable == (codes is None)
+
+
+def test_every_copy_of_a_key_is_rejected(spark):
+    found = loading.load_constraints(rows(spark, {}, {"contract_id": " sound"}, {"contract_id": "other"})).collect()
+    assert sorted((r.contract_id, r.loadable) for r in found) == [(" sound", False), ("other", True), ("sound", False)]
+
+
+def test_upsert_and_diff(spark):
+    given = rows(spark, *[{"contract_id": k, "record_hash": h} for k, h in (("same", "1"), ("moved", "2"), ("unhashed", None), ("left", "4"))])
+    target = given.withColumns({"pipeline_run_id": F.lit("old"), "loaded_at_utc": F.lit(datetime(2020, 1, 1))})
+    batch = rows(spark, *[{"contract_id": k, "record_hash": h, "project_cost": 5.0} for k, h in (("same", "1"), ("moved", "3"), ("unhashed", "9"), ("fresh", "5"))])
+    got = {r.contract_id: (r.outcome, r.pipeline_run_id, r.project_cost) for r in loading.hash_upsert(batch, target, "new", datetime(2021, 1, 1)).collect()}
+    assert got == {
+        "same": ("unchanged", "old", 0.0), "moved": ("updated", "new", 5.0), "unhashed": ("updated", "new", 5.0),
+        "fresh": ("inserted", "new", 5.0), "left": ("kept", "old", 0.0),
+    }
+    assert {tuple(r) for r in loading.target_diff(batch, target).collect()} == {
+        ("moved", "hash_differs", "FAIL"), ("unhashed", "hash_differs", "FAIL"), ("fresh", "missing_in_target", "FAIL"), ("left", "extra_in_target", "WARN"),
+    }
