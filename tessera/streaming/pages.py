@@ -1,11 +1,10 @@
 """Incremental upsert of API page records with Structured Streaming.
 
-Stored pages are read as a file stream. Each micro-batch extracts the records of its
-pages and keeps, per contract id, the record of greatest ``(fetched_at, page_id,
-record_position)``; the batch's winners are merged into a keyed Parquet table. The merged
-table is written to a folder named after the batch id, so a batch replayed after a
-failure rewrites the same folder with the same rows, and the checkpoint makes a restart
-neither lose nor repeat pages.
+Stored pages are read as a file stream. Each micro-batch writes, per contract id, the record
+of greatest ``(fetched_at, page_id, record_position)`` among its own pages, so its cost does not
+grow with the table. The table is the latest record per id over all batches. A batch has a
+folder named after its id: replayed after a failure it writes the same rows there again, and
+the checkpoint makes a restart neither lose nor repeat pages.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text
+from tessera.operators.store import read_if_there
 from tessera.sources.pages import page_records, record_leaves
 
 KEYED_COLUMNS = ("contract_id", "budget", "status", "run_id", "fetched_at", "page_id", "record_position")
@@ -31,39 +31,15 @@ def latest_records(pages: DataFrame) -> DataFrame:
         F.try_element_at("_leaves", F.lit("status")).alias("status"),
         "run_id", "fetched_at", "page_id", "record_position",
     ).where(F.col("contract_id").isNotNull())
-    order = F.struct("fetched_at", "page_id", "record_position")
-    best = rows.groupBy("contract_id").agg(F.max_by(F.struct(*KEYED_COLUMNS[1:]), order).alias("r"))
-    return best.select("contract_id", *[F.col(f"r.{c}").alias(c) for c in KEYED_COLUMNS[1:]])
+    return latest_per_contract(rows)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keyed merge: the later of the stored and the incoming record wins per contract id."""
-    if current is None:
-        return batch
-    both = current.unionByName(batch)
+def latest_per_contract(records: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "page_id", "record_position")
-    best = both.groupBy("contract_id").agg(F.max_by(F.struct(*KEYED_COLUMNS[1:]), order).alias("r"))
+    best = records.groupBy("contract_id").agg(F.max_by(F.struct(*KEYED_COLUMNS[1:]), order).alias("r"))
     return best.select("contract_id", *[F.col(f"r.{c}").alias(c) for c in KEYED_COLUMNS[1:]])
 
 
-def _latest_version(spark: SparkSession, table_root: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    done = [
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("batch=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not done:
-        return None
-    return f"{table_root}/{max(done, key=lambda n: int(n.split('=')[1]))}"
-
-
 def run_page_stream(spark: SparkSession, pages_dir: str, pages_glob: str, table_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Process every stored page not yet processed (``availableNow``) and return the keyed table."""
     schema = spark.read.option("pathGlobFilter", pages_glob).parquet(pages_dir).schema
@@ -75,16 +51,11 @@ def run_page_stream(spark: SparkSession, pages_dir: str, pages_glob: str, table_
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_records(batch)
-        previous = _latest_version(spark, table_root)
-        if previous is not None and previous.endswith(f"batch={batch_id}"):
-            return
-        current = spark.read.parquet(previous) if previous else None
-        merge_latest(current, incoming).write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
+        latest_records(batch).write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
     query = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    latest = _latest_version(spark, table_root)
-    if latest is None:
+    batches = read_if_there(spark, table_root)
+    if batches is None:
         return spark.createDataFrame([], "contract_id string, budget string, status string, run_id string, fetched_at timestamp")
-    return spark.read.parquet(latest).select("contract_id", "budget", "status", "run_id", "fetched_at")
+    return latest_per_contract(batches).select("contract_id", "budget", "status", "run_id", "fetched_at")
