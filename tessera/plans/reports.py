@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text
-from tessera.operators import groups
+from tessera.operators import bidding, groups, periods, store
 from tessera.operators import reports as rp
 from tessera.operators import staging as st
+from tessera.operators.forecast import RUN_COLUMNS, forecast, run_features, with_outcomes
 from tessera.operators.layers import new_folder
+from tessera.operators.model import grouped_auc
 from tessera.operators.nearby import nearest_of_kind
 from tessera.operators.partitioning import spread
-from tessera.plans.contracts import curation, latest_run_id, materialize, raw_snapshot, staging
+from tessera.operators.search import build_index, search
+from tessera.plans.contracts import AS_OF, curation, latest_run_id, materialize, raw_snapshot, staged_layer, staging
 from tessera.plans.frames import one_call
 from tessera.plans.pages import json_page_totals, page_records
+from tessera.sources.bulletins import bulletin_lines, check_awards
 from tessera.sources.contracts import SOURCE_COLUMNS, contract_scan, latest_run_scan, read_table
 from tessera.streaming.pages import latest_records
 
@@ -66,3 +72,71 @@ def nearest_same_work(spark: SparkSession, tables_dir: str) -> DataFrame:
     located = staging(spark, tables_dir).contracts.where(inside & F.col("infra_type").isNotNull())
     places = located.select(F.col("contract_id").alias("id"), F.col("infra_type").alias("kind"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     return nearest_of_kind(places, materialize).toDF("contract_id", "infra_type", "nearest_contract_id", "distance_km")
+
+
+@one_call
+def contractor_peak_load(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many contracts each contractor had running at its busiest, when, and their value."""
+    staged = staging(spark, tables_dir)
+    return periods.peak_load(staged.contracts, staged.members, as_of)
+
+
+@one_call
+def spending_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated spending by month and region, past and planned, from awards and contract periods."""
+    return periods.monthly_spending(curation(spark, tables_dir).contracts)
+
+
+@one_call
+def bidding_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firms that bid for the same contracts, and who wins. All bids are written as a table beside the result."""
+    contracts = materialize(bidding.with_bids(spread(staging(spark, tables_dir).contracts)))
+    folder = new_folder(spark, "bids")
+    contracts.select("contract_id", F.inline("bids")).write.parquet(folder)
+    return bidding.rival_pairs(contracts, spark.read.parquet(folder))
+
+
+@one_call
+def search_contracts(spark: SparkSession, tables_dir: str, queries: list[str] | None = None, top: int = 20) -> DataFrame:
+    """The contracts whose descriptions match each query best; by default one query for each place of the gazetteer.
+
+    The word index is stored, so later searches of the same contracts do not read their descriptions.
+    """
+    staged = staged_layer(spark, tables_dir)
+
+    def build(write) -> dict[str, DataFrame]:
+        return build_index(spread(staged.table("contracts").select(F.col("contract_id").alias("id"), F.col("description").alias("text"))), write)
+
+    index = store.stored_layer(spark, "word_index", staged.inputs, build)
+    if queries is None:
+        asked = read_table(spark, tables_dir, "psgc_gazetteer").select(clean_text("name").alias("query")).where("query IS NOT NULL")
+    else:
+        asked = spark.createDataFrame([(q,) for q in queries], "query string")
+    return search(index.table("postings"), index.table("words"), asked, top).withColumnRenamed("id", "contract_id")
+
+
+@one_call
+def cross_check_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award amounts against the regional bulletins. Bulletins and lines left out are written beside the result."""
+    lines = materialize(bulletin_lines(read_table(spark, tables_dir, "landed_files")))
+    lines.where("problem IS NOT NULL").select("file_id", "line", "problem").write.parquet(new_folder(spark, "bulletin_problems"))
+    return check_awards(lines, staging(spark, tables_dir).tagged)
+
+
+@one_call
+def forecast_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each ongoing contract of each run is to be completed by the next one.
+
+    The ROC AUC over all contracts whose outcome is known is written beside the result.
+    """
+    raw = contract_scan(raw_snapshot(spark, tables_dir))
+    run_ids = [r["run_id"] for r in raw.select("run_id").distinct().orderBy("run_id").collect()]  # one row per run
+    runs = None
+    for run_id in run_ids:
+        tagged = materialize(st.tagged_run(spread(latest_run_scan(raw, run_id))).select("contract_id", "_errors", *RUN_COLUMNS))
+        run = run_features(st.kept_rows(tagged), run_id, F.lit(st.run_time_of(run_id).date()))
+        runs = run if runs is None else runs.union(run)
+    scored = forecast(with_outcomes(runs, run_ids))
+    known = scored.where("completed IS NOT NULL").select(F.lit(0).alias("all"), F.col("probability").alias("score"), F.col("completed").cast("int").alias("label"))
+    grouped_auc(known, ["all"]).select("roc_auc").write.parquet(new_folder(spark, "forecast_quality"))
+    return scored
