@@ -1,8 +1,9 @@
 """Gradient-boosted trees for several settings and folds, all trained in the same passes over the rows.
 
 Each fit grows its trees level by level. For a level it needs sums over the rows in every open
-leaf: gradient, curvature and count for each bin of each column. A pass over the table gives
-these sums for the current level of all fits at once; only sums leave the executors. Training
+leaf: gradient, curvature and count for each bin of each column. A pass over the rows gives
+these sums for the current level of all fits at once; only sums leave the executors. Between
+passes the executors keep the rows as arrays, with the scores reached so far. Training
 rows that fit in one task are sent there instead, one task for each fit; it runs the same steps
 on the same sums, so the trees are the same.
 """
@@ -10,57 +11,67 @@ on the same sums, so the trees are the same.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tessera.operators.partitioning import stored
+from tessera.operators.layers import work_root
 
 #: Bins of a column: 0 for a missing value, then the value's range.
 BINS = 32
 #: Rows that are sent whole to a task, a few MB.
 TASK_ROWS = 1 << 17
-#: Rounds after which the scores reached so far are stored with the rows.
-STORE_EVERY = 10
+#: Rows that are kept together between passes, at most.
+BLOCK_ROWS = 1 << 18
+#: Rounds after which the rows are stored with the scores reached so far.
+STORE_EVERY = 25
 _ROWS_AT_ONCE = 1 << 14
 
 
 @dataclass
 class Tree:
-    """Nodes in breadth-first order, the children of n at 2n + 1 and 2n + 2. A column of -1 marks a leaf."""
+    """Nodes in breadth-first order, the children of n at 2n + 1 and 2n + 2. A column of -1 marks a leaf.
+
+    ``left`` tells for each node which bins of its column go to the left.
+    """
 
     column: np.ndarray
-    cut: np.ndarray
-    blank_left: np.ndarray
+    left: np.ndarray
     value: np.ndarray
 
     @classmethod
     def of_depth(cls, depth: int) -> Tree:
         n = (2 << depth) - 1
-        return cls(np.full(n, -1), np.zeros(n, np.uint8), np.zeros(n, bool), np.zeros(n))
+        return cls(np.full(n, -1), np.zeros((n, BINS), bool), np.zeros(n))
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row of ``bins``."""
-        node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
-        while (inner := self.column[node] >= 0).any():
-            own = bins[rows, self.column[node]]
-            left = np.where(own == 0, self.blank_left[node], own <= self.cut[node])
-            node = np.where(inner, 2 * node + 2 - left, node)
+        nodes, inner = np.arange(len(self.column))[:, None], self.column[:, None] >= 0
+        following = np.where(inner, 2 * nodes + 2 - self.left, nodes).ravel()
+        column = np.maximum(self.column, 0)
+        node, rows, values = np.zeros(len(bins), np.int64), np.arange(len(bins)) * bins.shape[1], bins.ravel()
+        last = int(np.flatnonzero(inner).max(initial=-1))
+        for _ in range((last + 1).bit_length()):  # the levels that have inner nodes
+            node = following.take(node * BINS + values.take(rows + column.take(node)))
         return node
 
 
 @dataclass
 class Fit:
-    """One model in training: its settings, the fold it leaves out (None: it uses all rows) and its trees."""
+    """One model in training: its settings, the fold it leaves out (None: it uses all rows) and its trees.
+
+    The last ``unordered`` columns hold values without an order; a split takes one of them apart from the rest.
+    """
 
     step: float
     depth: int
     without: int | None = None
     rounds: int = 200
     least_rows: int = 20
+    unordered: int = 0
     trees: list[Tree] = field(default_factory=list)
     tree: Tree | None = None
     open: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
@@ -74,25 +85,30 @@ class Fit:
 
     def sums(self, bins: np.ndarray, label: np.ndarray, fold: np.ndarray, score: np.ndarray) -> np.ndarray:
         """Gradient, curvature and count by open leaf, column and bin."""
-        width = bins.shape[1]
-        place = np.full(len(self.tree.column), -1)
-        place[self.open] = np.arange(len(self.open))
-        found = np.zeros((3, len(self.open) * width * BINS))
+        width, unused = bins.shape[1], len(self.open)
+        place = np.full(len(self.tree.column), unused)
+        place[self.open] = np.arange(unused)
+        found = np.zeros((3, width, (unused + 1) * BINS))
         for at in range(0, len(bins), _ROWS_AT_ONCE):
             part = slice(at, at + _ROWS_AT_ONCE)
-            own = place[self.tree.leaves(bins[part])]
-            used = (own >= 0) & (fold[part] != (-1 if self.without is None else self.without))
-            chance = 1 / (1 + np.exp(-score[part][used]))
-            cells = ((own[used, None] * width + np.arange(width)) * BINS + bins[part][used]).ravel()
-            for i, amount in enumerate((chance - label[part][used], chance * (1 - chance), np.ones(len(chance)))):
-                found[i] += np.bincount(cells, np.repeat(amount, width), found.shape[1])
-        return found.reshape(3, len(self.open), width, BINS)
+            own = place.take(self.tree.leaves(bins[part])) * BINS
+            if self.without is not None:
+                own[fold[part] == self.without] = unused * BINS
+            chance = 1 / (1 + np.exp(-score[part]))
+            gradient, curvature = chance - label[part], chance * (1 - chance)
+            for column in range(width):
+                cells = own + bins[part, column]
+                for i, amount in enumerate((gradient, curvature, None)):
+                    found[i, column] += np.bincount(cells, amount, found.shape[2])
+        return np.moveaxis(found.reshape(3, width, unused + 1, BINS)[:, :, :unused], 1, 2)
 
     def learn(self, sums: np.ndarray) -> bool:
         """Split the open leaves where it helps most. True when this ends the tree."""
         total = sums[:, :, 0].sum(axis=2)[:, :, None, None]
         below = np.cumsum(sums[..., 1:], axis=3)
         left = np.stack([below + sums[..., :1], below])  # missing values to the left, or to the right
+        ordered = sums.shape[2] - self.unordered
+        left[..., ordered:, :] = total - sums[..., ordered:, 1:]
         right = total - left
 
         def worth(s: np.ndarray) -> np.ndarray:
@@ -110,7 +126,9 @@ class Fit:
             if by_leaf[i, at] <= 1e-7:
                 continue
             side, column, cut = np.unravel_index(at, (2, *gain.shape[2:]))
-            self.tree.column[node], self.tree.cut[node], self.tree.blank_left[node] = column, cut + 1, side == 0
+            bin_ = np.arange(BINS)
+            self.tree.column[node] = column
+            self.tree.left[node] = np.where(bin_ == 0, side == 0, bin_ <= cut + 1) if column < ordered else bin_ != cut + 1
             for child, s in ((2 * node + 1, left), (2 * node + 2, right)):
                 own = s[:, side, i, column, cut]
                 self.tree.value[child] = -self.step * own[0] / (own[1] + 1e-9)
@@ -162,42 +180,45 @@ def train_in_tasks(rows: DataFrame, fits: list[Fit]) -> list[Fit]:
 
 def train_in_passes(rows: DataFrame, fits: list[Fit]) -> list[Fit]:
     """Train all fits together, one pass over ``rows`` for each level of a tree."""
-    nothing = np.zeros(len(fits)).tobytes()
-    state = stored(rows.select("bins", "label", "fold", F.lit(nothing).alias("scores")))
-    kept = [0] * len(fits)  # trees already counted in the stored scores
-
-    def current(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        bins, known = table_of(batch["bins"], np.uint8), table_of(batch["scores"], np.float64)
-        for i, fit in enumerate(fits):
-            yield i, bins, scores(fit.trees[kept[i] :], bins, known[:, i])
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, bins, score in current(batch) if batch.num_rows else ():
-                if not fits[i].done:
-                    total[i] = total.get(i, 0) + fits[i].sums(bins, batch["label"].to_numpy(), batch["fold"].to_numpy(), score)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([s.tobytes() for s in total.values()], pa.binary())], ["fit", "sums"])
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, sums in zip(batch["fit"].to_pylist(), batch["sums"].to_pylist()):
-                total[i] = total.get(i, 0) + np.frombuffer(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([s.tobytes() for s in total.values()], pa.binary())], ["fit", "sums"])
-
-    def with_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                new = np.stack([score for _, _, score in current(batch)], axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([r.tobytes() for r in new], pa.binary())], batch.schema.names)
-
-    while any(not fit.done for fit in fits):
-        sums = state.mapInArrow(add_up, "fit int, sums binary").repartition(len(fits), "fit").mapInArrow(merge, "fit int, sums binary")
-        for row in sums.collect():
-            fit = fits[row["fit"]]
-            fit.learn(np.frombuffer(row["sums"]).reshape(3, len(fit.open), -1, BINS))
-        if min(len(fit.trees) for fit in fits) - min(kept) >= STORE_EVERY:
-            state = stored(state.mapInArrow(with_scores, state.schema))
-            kept[:] = [len(fit.trees) for fit in fits]
+    context = rows.sparkSession.sparkContext
+    work_root(rows.sparkSession)
+
+    def block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = [b for b in batches if b.num_rows]
+        if full:
+            columns = [b"".join(b.column(i).to_numpy(zero_copy_only=False).astype(np.int8).tobytes() for b in full) for i in (1, 2)]
+            bins = b"".join(table_of(b.column(0), np.uint8).tobytes() for b in full)
+            yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in (bins, *columns)], ["bins", "label", "fold"])
+
+    def unscored(row) -> tuple[np.ndarray, ...]:
+        label, fold = (np.frombuffer(row[c], np.int8) for c in ("label", "fold"))
+        return np.frombuffer(row["bins"], np.uint8).reshape(len(label), -1), label, fold, np.zeros((len(fits), len(label)))
+
+    def pass_over(state, growing: list[int]) -> list[np.ndarray]:
+        """The sums of the fits ``growing``."""
+        asked = [(i, replace(fits[i], trees=[])) for i in growing]
+        parts = state.map(lambda b: [fit.sums(*b[:3], b[3][i]) for i, fit in asked])
+        return parts.treeReduce(lambda one, other: [a + b for a, b in zip(one, other)], 1 if n_blocks <= 32 else 2)
+
+    def scored(state, new: dict[int, Tree]):
+        return state.map(lambda b: (*b[:3], np.stack([scores([new[i]], b[0], s) if i in new else s for i, s in enumerate(b[3])])))
+
+    n_blocks = max(context.defaultParallelism, -(-rows.count() // BLOCK_ROWS))
+    state = rows.select("bins", "label", "fold").repartition(n_blocks).mapInArrow(block, "bins binary, label binary, fold binary").rdd.map(unscored)
+    state.persist(StorageLevel.MEMORY_AND_DISK)
+    before, rounds = None, 0
+    while growing := [i for i, fit in enumerate(fits) if not fit.done]:
+        grown = growing
+        while growing:
+            sums = pass_over(state, growing)
+            growing = [i for i, s in zip(growing, sums) if not fits[i].learn(s)]
+            if before is not None:
+                before.unpersist()
+                before = None
+        before, rounds = state, rounds + 1
+        state = scored(state, {i: fits[i].trees[-1] for i in grown}).persist(StorageLevel.MEMORY_AND_DISK)
+        if rounds % STORE_EVERY == 0:
+            state.checkpoint()
+    before and before.unpersist()
+    state.unpersist()
     return fits

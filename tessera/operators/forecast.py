@@ -64,7 +64,7 @@ def forecast(rows: DataFrame, folds: int = 5, rounds: int = 100, seed: int = 42)
     fold = F.pmod(F.xxhash64(F.lit(seed), "contract_id"), F.lit(folds)).cast("int")
     # In a fixed order, sums and with them the trees are the same in each run.
     table = stored(rows.select(*keys, encoder.binned().alias("bins"), F.col("completed").cast("int").alias("label"), fold.alias("fold")).orderBy("contract_id", "run_id"))
-    fits = boosting.train(table.where("label IS NOT NULL"), [boosting.Fit(0.05, 3, f, rounds) for f in (*range(folds), None)])
+    fits = boosting.train(table.where("label IS NOT NULL"), [boosting.Fit(0.05, 3, f, rounds, unordered=len(levels)) for f in (*range(folds), None)])
 
     @F.arrow_udf("double")
     def chance(bins: pa.Array, own: pa.Array) -> pa.Array:

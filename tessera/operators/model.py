@@ -110,15 +110,16 @@ class DelayModel:
     trees: list[boosting.Tree]
 
     def bins(self, columns: dict[str, pa.Array]) -> np.ndarray:
-        """A byte for each number, and one for each category's kept values and its rest."""
+        """A byte for each number and each category: the place of a kept value, or the one after them."""
         found = []
         for name, cuts in self.cuts.items():
             values = np.asarray(columns[name].to_numpy(zero_copy_only=False), float)
             found.append(np.where(np.isnan(values), 0, 1 + np.searchsorted(cuts, values)))
         for name, levels in self.levels.items():
             values = columns[name].to_numpy(zero_copy_only=False)
-            own = [values == level for level in levels]
-            found += [1 + hit for hit in [*own, ~np.any(own, axis=0) if own else np.ones(len(values), bool)]]
+            found.append(np.full(len(values), len(levels) + 1))
+            for place, level in enumerate(levels, 1):
+                found[-1][values == level] = place
         return np.stack(found, axis=1).astype(np.uint8)
 
     def _of(self, use, kind: str) -> Column:
@@ -172,7 +173,7 @@ def train_delay_model(
     fold = (F.abs(F.xxhash64(F.lit(seed + 1), F.col("contract_id")) % folds)).cast("int")
     rows = stored(train.select(encoder.binned().alias("bins"), F.col("label").cast("int").alias("label"), fold.alias("fold")))
     grid = [(step, depth) for step in steps for depth in depths]
-    fits = boosting.train(rows, [boosting.Fit(step, depth, f, max_iter) for step, depth in grid for f in (*range(folds), None)])
+    fits = boosting.train(rows, [boosting.Fit(step, depth, f, max_iter, unordered=len(levels)) for step, depth in grid for f in (*range(folds), None)])
 
     @F.arrow_udf("array<double>")
     def held_out_scores(bins: pa.Array, fold: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,18 @@ def test_trees_are_the_same_in_tasks_and_in_passes(spark, monkeypatch):
     assert ((boosting.scores(in_tasks[0].trees, bins) > 0) == label).mean() > 0.99
 
 
+def test_a_category_is_one_column_of_which_a_split_takes_one_value(spark):
+    # Made-up rows: the label is one of five values without an order.
+    values = np.arange(1000) % 5
+    encoder = md.DelayModel({}, {"category": ["a", "b", "c", "d"]}, [])
+    bins = encoder.bins({"category": pa.array(np.array(list("abcd?"), object)[values])})
+    assert bins.shape == (1000, 1) and set(bins.ravel()) == {1, 2, 3, 4, 5}
+    rows = spark.createDataFrame([(b.tobytes(), int(v == 2), 0) for b, v in zip(bins, values)], "bins binary, label int, fold int")
+    for train in (boosting.train_in_tasks, boosting.train_in_passes):
+        fit, = train(rows, [boosting.Fit(0.3, 1, rounds=1, unordered=1)])
+        assert ((boosting.scores(fit.trees, bins) > 0) == (values == 2)).all()
+
+
 def test_totals_before_and_medians(spark):
     rng = random.Random(1)
     rows = [(rng.random() < 0.8, float(rng.randrange(30)), i) for i in range(500)] + [(True, None, 500)]
