@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import history, nearby, reports, store
 from tessera.operators.loading import LOAD_COLUMNS
-from tessera.operators.partitioning import stored
+from tessera.operators.partitioning import spread, stored
 from tessera.plans import layers as plans
 from tessera.plans.contracts import curate_contracts
 from tessera.sources import files
@@ -157,3 +157,21 @@ def test_manifest_is_checked_against_files(spark):
     rows = [("s", "r", " a ", good["a"], 4, None), ("s", "r", "b", "0" * 64, 2, None), ("s", "r", "gone", good["a"], 4, None)]
     manifest = spark.createDataFrame(rows, "source_name string, run_id string, file string, sha256 string, bytes long, rows long")
     assert {r.file: r.status for r in files.verify_manifest(manifest, landed).collect()} == {"a": "ok", "b": "modified", "gone": "missing"}
+
+
+def test_rows_are_dealt_out_when_a_scan_leaves_most_partitions_empty(spark):
+    uneven = spark.range(0, 8000, 1, numPartitions=8).where("id < 1000")  # all in the first partition
+    sizes = [len(rows) for rows in spread(uneven).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 250
+
+
+def test_wide_projections_of_a_layer_are_compiled_in_small_methods(spark):
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(name)
+
+    def build(write):
+        seen.append(spark.conf.get(name))
+        return {"t": spark.range(3)}
+
+    assert store.stored_layer(spark, "small_methods", "made up", build).table("t").count() == 3
+    assert seen == ["8000"] and spark.conf.get(name) == before
