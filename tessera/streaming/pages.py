@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text
+from tessera.operators.partitioning import spread
 from tessera.operators.store import read_if_there
 from tessera.sources.pages import page_records, record_leaves
 
@@ -21,6 +22,7 @@ KEYED_COLUMNS = ("contract_id", "budget", "status", "run_id", "fetched_at", "pag
 
 def latest_records(pages: DataFrame) -> DataFrame:
     """Per trimmed non-empty contract id, the record of the latest (fetched_at, page_id, position)."""
+    pages = spread(pages)
     recs = page_records(pages).where(F.col("page_kind") == "records")
     recs = recs.join(pages.select("page_id", "run_id", "fetched_at"), "page_id")
     leaves = F.map_filter(record_leaves("record_raw"), lambda name, _: name.isin("budget", "status"))

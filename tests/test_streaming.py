@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from tessera.sources.pages import MAX_DEPTH, page_records
 from tessera.streaming.pages import latest_records, run_page_stream
 
 # Made-up stored pages: the same contract fetched twice, and a page fetched again later.
@@ -38,3 +39,8 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert {r["contract_id"]: r["budget"] for r in second.collect()} == expected
     assert sorted(map(tuple, third.collect())) == sorted(map(tuple, second.collect()))
     assert second.where(F.col("contract_id") == "A").first()["fetched_at"] == datetime(2025, 1, 2, 9)
+
+
+def test_a_page_is_taken_apart_once(spark):
+    plan = page_records(spark.createDataFrame(PAGES, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") <= 2 * (MAX_DEPTH + 2)  # pages with records and others are two branches
