@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import history, nearby, reports, store
 from tessera.operators.loading import LOAD_COLUMNS
-from tessera.operators.partitioning import spread, stored
+from tessera.operators.partitioning import TASK_ROWS, spread, stored
 from tessera.plans import layers as plans
 from tessera.plans.contracts import curate_contracts
 from tessera.sources import files
@@ -165,6 +165,12 @@ def test_rows_are_dealt_out_when_a_scan_leaves_most_partitions_empty(spark):
     assert sum(sizes) == 1000 and max(sizes) < 250
 
 
+def test_tasks_do_not_grow_with_the_table(spark):
+    rows = spread(spark.range(0, 8 * TASK_ROWS, 1, numPartitions=1))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8 * TASK_ROWS and max(sizes) <= TASK_ROWS
+
+
 def test_wide_projections_of_a_layer_are_compiled_in_small_methods(spark):
     name, seen = "spark.sql.codegen.hugeMethodLimit", []
     before = spark.conf.get(name)
