@@ -73,6 +73,10 @@ def test_parse_datetime_formats_and_flags(spark):
         "1900-01-01": (None, False, False, True),
         "31/02/2022": (None, True, False, False),
         "2022-02-31": (None, True, False, False),
+        "2022-02-24T23:59": (datetime(2022, 2, 24, 23, 59), False, False, False),
+        "2022-02-24 24:00": (None, True, False, False),
+        "2022-02-24Z": (datetime(2022, 2, 24), False, False, False),
+        "2022-2-24": (None, True, False, False),
         "": (None, False, False, False),
         "  ": (None, False, False, False),
     }

@@ -1,11 +1,13 @@
 """Staging rules at their limits: each row is plain but for the values of its case. All rows are made up."""
 
+import json
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.nested import nested_to_json, same_values
 from tessera.operators import staging as st
 from tessera.sources.contracts import SchemaContractError, contract_scan
 
@@ -77,3 +79,27 @@ def test_run_id_of_the_pipeline(monkeypatch):
     assert st.resolve_pipeline_run_id("by hand", None, at) == "by hand"
     monkeypatch.delenv("PIPELINE_RUN_ID")
     assert st.resolve_pipeline_run_id(None, None, at).endswith("20260304T050607Z")
+
+
+def test_values_that_need_no_work_get_none(spark, small_dir):
+    # Typing runs for every contract: flags stay flags, known codes are in order already, and dates need no formatter.
+    raw = spark.read.parquet(f"{small_dir}/contract_snapshot.parquet")
+    plan = st.tag_rules(st.with_key_flags(st.typed_frame(raw)))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [name for name in ("lower(", "array_sort(", "gettimestamp(") if name in plan]
+
+
+def test_texts_are_escaped_where_json_needs_it(spark):
+    texts = ["plain", 'a "b"', "back\\slash", "line\nend", "tab\t", "\x01", "Ñandú / 漢", "", None]
+    rows = spark.createDataFrame([([(t,) for t in texts],)], "v array<struct<name: string>>")
+    text, count = nested_to_json("v", rows.schema["v"].dataType)
+    got = rows.select(text.alias("text"), count.alias("n")).first()
+    assert json.loads(got.text) == [{"name": t} for t in texts] and got.n == len(texts)
+    assert got.text == json.dumps([{"name": t} for t in texts], ensure_ascii=False)
+
+
+def test_copies_of_a_number_agree_by_value(spark):
+    nan = float("nan")
+    pairs = [(1.5, 1.5, True), (1.5, 1.25, False), (None, None, True), (nan, None, True), (nan, nan, True), (0.0, -0.0, True), (None, 0.0, False), (nan, 1.0, False)]
+    rows = spark.createDataFrame(pairs, "a double, b double, same boolean")
+    found = rows.select("same", same_values("a", "b", T.DoubleType(), T.DoubleType()).alias("got")).collect()
+    assert [r.got for r in found] == [same for *_, same in pairs]
