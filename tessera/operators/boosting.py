@@ -2,7 +2,8 @@
 
 Each fit grows its trees level by level. For a level it needs sums over the rows in every open
 leaf: gradient, curvature and count for each bin of each column. A pass over the rows gives
-these sums for the current level of all fits at once; only sums leave the executors. Between
+these sums for the current level of all fits at once; only sums leave the executors. Of two leaves
+from one split only the smaller is summed up; the other has what is left of their parent. Between
 passes the executors keep the rows as arrays, with the scores reached so far. Training
 rows that fit in one task are sent there instead, one task for each fit; it runs the same steps
 on the same sums, so the trees are the same.
@@ -75,6 +76,7 @@ class Fit:
     trees: list[Tree] = field(default_factory=list)
     tree: Tree | None = None
     open: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    parents: dict[int, np.ndarray] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.tree = self.tree or Tree.of_depth(self.depth)
@@ -83,27 +85,42 @@ class Fit:
     def done(self) -> bool:
         return len(self.trees) >= self.rounds
 
+    def asked(self) -> Fit:
+        """What a task needs for ``sums``: the tree, and of the open leaves those that must be summed up."""
+        return replace(self, trees=[], parents={}, open=np.array([n for n in self.open if n not in self.parents], np.int64))
+
     def sums(self, bins: np.ndarray, label: np.ndarray, fold: np.ndarray, score: np.ndarray) -> np.ndarray:
         """Gradient, curvature and count by open leaf, column and bin."""
         width, unused = bins.shape[1], len(self.open)
         place = np.full(len(self.tree.column), unused)
         place[self.open] = np.arange(unused)
-        found = np.zeros((3, width, (unused + 1) * BINS))
+        found = np.zeros((3, width, unused * BINS))
         for at in range(0, len(bins), _ROWS_AT_ONCE):
             part = slice(at, at + _ROWS_AT_ONCE)
-            own = place.take(self.tree.leaves(bins[part])) * BINS
+            own = place.take(self.tree.leaves(bins[part]))
             if self.without is not None:
-                own[fold[part] == self.without] = unused * BINS
-            chance = 1 / (1 + np.exp(-score[part]))
-            gradient, curvature = chance - label[part], chance * (1 - chance)
+                own[fold[part] == self.without] = unused
+            rows = np.flatnonzero(own < unused)
+            own, values = own.take(rows) * BINS, bins[part].take(rows, axis=0)
+            chance = 1 / (1 + np.exp(-score[part].take(rows)))
+            gradient, curvature = chance - label[part].take(rows), chance * (1 - chance)
             for column in range(width):
-                cells = own + bins[part, column]
+                cells = own + values[:, column]
                 for i, amount in enumerate((gradient, curvature, None)):
                     found[i, column] += np.bincount(cells, amount, found.shape[2])
-        return np.moveaxis(found.reshape(3, width, unused + 1, BINS)[:, :, :unused], 1, 2)
+        return np.moveaxis(found.reshape(3, width, unused, BINS), 1, 2)
+
+    def _with_siblings(self, sums: np.ndarray) -> np.ndarray:
+        """The sums of all open leaves, from those of the ``asked`` ones."""
+        summed = dict(zip((n for n in self.open if n not in self.parents), np.moveaxis(sums, 1, 0)))
+        for node, parent in self.parents.items():
+            rest = parent - summed[node + 1 if node % 2 else node - 1]
+            summed[node] = np.where(rest[2] > 0, rest, 0)  # bins without rows: exactly nothing, so that equal splits stay equal
+        return np.stack([summed[n] for n in self.open], axis=1)
 
     def learn(self, sums: np.ndarray) -> bool:
-        """Split the open leaves where it helps most. True when this ends the tree."""
+        """Split the open leaves where it helps most, by the sums of the ``asked`` ones. True when this ends the tree."""
+        sums = self._with_siblings(sums)
         total = sums[:, :, 0].sum(axis=2)[:, :, None, None]
         below = np.cumsum(sums[..., 1:], axis=3)
         left = np.stack([below + sums[..., :1], below])  # missing values to the left, or to the right
@@ -119,7 +136,7 @@ class Fit:
         gain = np.where(allowed, worth(left) + worth(right) - worth(total), 0)
         by_leaf = np.moveaxis(gain, 1, 0).reshape(len(self.open), -1)
         best = by_leaf.argmax(axis=1)
-        following = []
+        following, parents = [], {}
         for i, (node, at) in enumerate(zip(self.open, best)):
             if node == 0:
                 self.tree.value[0] = -self.step * total[0, i, 0, 0] / (total[1, i, 0, 0] + 1e-9)
@@ -134,7 +151,10 @@ class Fit:
                 self.tree.value[child] = -self.step * own[0] / (own[1] + 1e-9)
                 if child < len(self.tree.column) // 2 and own[2] >= 2 * self.least_rows:
                     following.append(child)
-        self.open = np.array(following, np.int64)
+            if following[-2:] == [2 * node + 1, 2 * node + 2]:
+                larger = left[2, side, i, column, cut] < right[2, side, i, column, cut]
+                parents[2 * node + 1 + int(larger)] = sums[:, i]
+        self.open, self.parents = np.array(following, np.int64), parents
         if len(following):
             return False
         self.trees.append(self.tree)
@@ -171,7 +191,7 @@ def train_in_tasks(rows: DataFrame, fits: list[Fit]) -> list[Fit]:
         bins, label, fold = shared.value
         score = np.zeros(len(bins))
         while not fit.done:
-            if fit.learn(fit.sums(bins, label, fold, score)):
+            if fit.learn(fit.asked().sums(bins, label, fold, score)):
                 score = scores(fit.trees[-1:], bins, score)
         return fit
 
@@ -196,7 +216,7 @@ def train_in_passes(rows: DataFrame, fits: list[Fit]) -> list[Fit]:
 
     def pass_over(state, growing: list[int]) -> list[np.ndarray]:
         """The sums of the fits ``growing``."""
-        asked = [(i, replace(fits[i], trees=[])) for i in growing]
+        asked = [(i, fits[i].asked()) for i in growing]
         parts = state.map(lambda b: [fit.sums(*b[:3], b[3][i]) for i, fit in asked])
         return parts.treeReduce(lambda one, other: [a + b for a, b in zip(one, other)], 1 if n_blocks <= 32 else 2)
 

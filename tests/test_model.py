@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,22 @@ def test_trees_are_the_same_in_tasks_and_in_passes(spark, monkeypatch):
     assert ((boosting.scores(in_tasks[0].trees, bins) > 0) == label).mean() > 0.99
 
 
+def test_only_the_smaller_leaf_of_a_split_is_summed_up():
+    # Made-up bins: a third of the rows has the label, and noise lets both leaves be split again.
+    rng = np.random.default_rng(8)
+    bins = rng.integers(0, 12, (3000, 3)).astype(np.uint8)
+    label, fold, score = ((bins[:, 0] > 7) ^ (rng.random(3000) < 0.2)).astype(int), np.zeros(3000, int), np.zeros(3000)
+    fit = boosting.Fit(0.3, 3, rounds=1)
+    while not fit.done:
+        asked = fit.asked()
+        sums = asked.sums(bins, label, fold, score)
+        assert np.allclose(fit._with_siblings(sums), replace(asked, open=fit.open).sums(bins, label, fold, score))
+        if len(fit.open) > 1:
+            assert len(asked.open) < len(fit.open) and sums[2, :, 0].sum() <= len(bins) / 2
+        fit.learn(sums)
+    assert (fit.trees[0].column >= 0).sum() > 3
+
+
 def test_a_category_is_one_column_of_which_a_split_takes_one_value(spark):
     # Made-up rows: the label is one of five values without an order.
     values = np.arange(1000) % 5
