@@ -45,6 +45,17 @@ def test_pxweb_decode_and_population(spark):
     assert (coverage["cells"], coverage["matched"], coverage["null_values"], coverage["unmatched_labels"]) == (4, 3, 1, 1)
 
 
+def test_pxweb_documents_are_parsed_once_not_for_every_cell(spark):
+    doc = px_doc(1, [(["0100000000", "2015"], "1"), (["0400000000", "2015"], "2")])
+    docs = spark.createDataFrame([doc], "doc_id long, metadata_json string, query_json string, response_json string")
+    plan = cubes.pxweb_documents(docs).where("reject_reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    parsers = [line for line in plan.splitlines() if "from_json" in line]
+    assert len(parsers) == 1 and parsers[0].count("from_json") == 3
+    kept = []
+    decoded = cubes.pxweb_to_rows(docs, lambda df: kept.append(df) or df.checkpoint())
+    assert [decoded.cells.count(), decoded.rejected.count(), decoded.dimensions.count()] == [4, 0, 2] and len(kept) == 1
+
+
 def test_jsonstat_decode(spark):
     doc = {"class": "dataset", "id": ["Geo", "Year"], "size": [2, 2],
            "dimension": {"Geo": {"label": "Geo", "category": {"index": {"B": 1, "A": 0}, "label": {"A": "..Alpha", "B": "..Beta"}}},
